@@ -44,22 +44,33 @@ def normalise(frame: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     return out.loc[order].reset_index(drop=True)
 
 
-def spark_rows(df) -> pd.DataFrame:
-    return df.toPandas()
+def differences(actual, expected, limit: int = 5) -> str:
+    """Empty when both Arrow tables hold the same rows (as multisets);
+    otherwise a short report.  Columns of ``actual`` are cast to the types of
+    ``expected``; floating-point values are compared after rounding."""
+    cols = expected.column_names
+    if sorted(actual.column_names) != sorted(cols):
+        return f"columns differ: {actual.column_names} vs {cols}"
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("expected_rows", expected)
+    con.register("actual_rows", actual)
+    types = dict(con.execute("SELECT column_name, data_type FROM information_schema.columns "
+                             "WHERE table_name = 'expected_rows'").fetchall())
 
+    def project(table: str) -> str:
+        parts = []
+        for c in cols:
+            t = types[c]
+            expr = f'CAST("{c}" AS {t})'
+            if t in ("DOUBLE", "FLOAT", "REAL") or t.startswith("DECIMAL"):
+                expr = f'round(CAST("{c}" AS DOUBLE), 6)'
+            parts.append(f'{expr} AS "{c}"')
+        return f"SELECT {', '.join(parts)} FROM {table}"
 
-def differences(actual: pd.DataFrame, expected: pd.DataFrame, limit: int = 5) -> str:
-    """Empty when both hold the same rows (as multisets); otherwise a short report."""
-    cols = list(expected.columns)
-    if sorted(actual.columns) != sorted(cols):
-        return f"columns differ: {list(actual.columns)} vs {cols}"
-    a, e = normalise(actual, cols), normalise(expected, cols)
-    if len(a) == len(e) and a.astype(str).equals(e.astype(str)):
+    only_a = con.execute(f"{project('actual_rows')} EXCEPT ALL {project('expected_rows')} LIMIT {limit}").fetchall()
+    only_e = con.execute(f"{project('expected_rows')} EXCEPT ALL {project('actual_rows')} LIMIT {limit}").fetchall()
+    if not only_a and not only_e and actual.num_rows == expected.num_rows:
         return ""
-    ka = a.astype(str).apply(tuple, axis=1).value_counts()
-    ke = e.astype(str).apply(tuple, axis=1).value_counts()
-    extra = (ka.sub(ke, fill_value=0))
-    only_a = extra[extra > 0].index[:limit].tolist()
-    only_e = extra[extra < 0].index[:limit].tolist()
-    return (f"rows {len(a)} vs expected {len(e)}; "
+    return (f"rows {actual.num_rows} vs expected {expected.num_rows}; "
             f"only in result: {only_a}; only expected: {only_e}")
