@@ -43,11 +43,13 @@ def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-                value: Column, out: str) -> DataFrame:
+                value: Column, out: str, peers: bool = False) -> DataFrame:
     """Inclusive running sum of ``value`` per key, in (bucket, *order) order.
 
     ``bucket`` names a column of ``df`` that is monotone in the order.
-    Rows tied on the order (exact copies) get consecutive sums.
+    Rows tied on the order (exact copies) get consecutive sums, or with
+    ``peers`` all the same sum (that of the whole tie group), which does not
+    depend on how the sort happens to place the copies.
     """
     keys = list(keys)
     tagged = df.withColumn("__v", value.cast("bigint"))
@@ -56,9 +58,10 @@ def running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence
     offsets = per_bucket.select(*keys, bucket,
                                 F.coalesce(F.sum("__bsum").over(before), F.lit(0)).alias("__boff"))
     joined = _null_safe_join(tagged, offsets, keys + [bucket])
-    within = (Window.partitionBy(*keys, bucket).orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (joined.withColumn(out, F.col("__boff") + F.sum("__v").over(within))
+    within = Window.partitionBy(*keys, bucket).orderBy(*order)
+    frame = (within.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
+             else within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (joined.withColumn(out, F.col("__boff") + F.sum("__v").over(frame))
             .drop("__v", "__boff"))
 
 
