@@ -32,7 +32,7 @@ def seq_bucket(col: str | Column, width: int = SEQ_BUCKET) -> Column:
     return F.floor(c / F.lit(width)).cast("bigint")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``on`` where null keys match null keys; keeps one copy of the keys."""
     renamed = right
     for c in on:
@@ -57,7 +57,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, bucket,
                                 F.coalesce(F.sum("__bsum").over(before), F.lit(0)).alias("__boff"))
-    joined = _null_safe_join(tagged, offsets, keys + [bucket])
+    joined = null_safe_join(tagged, offsets, keys + [bucket])
     within = Window.partitionBy(*keys, bucket).orderBy(*order)
     frame = (within.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
              else within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -84,7 +84,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequenc
             .agg(F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("__last")))
     by_bucket = Window.partitionBy(*keys).orderBy(bucket)
     carried = last.select(*keys, bucket, F.lag("__last").over(by_bucket).alias("__carry"))
-    joined = _null_safe_join(df, carried, keys + [bucket])
+    joined = null_safe_join(df, carried, keys + [bucket])
     within = Window.partitionBy(*keys, bucket).orderBy(*order)
     return (joined.withColumn(out, F.coalesce(F.lag(payload).over(within), F.col("__carry")))
             .drop("__carry"))

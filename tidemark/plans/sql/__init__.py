@@ -8,6 +8,20 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
+# Streaming jobs that process every row however late: their final result is
+# exactly that of the batch job named on the right.
+SAME_RESULT_AS = {
+    "ad_blacklist_stream": "ad_blacklist_warnings",
+    "login_fail_bursts_stream": "login_fail_bursts",
+    "login_fail_pairs_stream": "login_fail_pairs",
+    "order_status_stream": "order_status",
+}
+
+
 def reference_sql() -> dict[str, str]:
-    """Job name -> SQL text, for every ``.sql`` file in this folder."""
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    """Job name -> SQL text, for every ``.sql`` file in this folder and for
+    the streaming jobs whose result equals a batch job's."""
+    texts = {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    for stream, batch in SAME_RESULT_AS.items():
+        texts[stream] = texts[batch]
+    return dict(sorted(texts.items()))

@@ -1,0 +1,108 @@
+"""Per-key state carried between micro-batches.
+
+:class:`KeyedResults` keeps a result table that behaves like a keyed upsert
+sink: when a batch brings rows for some keys, those keys' results are
+recomputed from their landed history and written as a new version; the
+current result of a key is its latest version.  Because each key is
+recomputed from all of its rows, rows arriving late (out of event-time order)
+revise the key's results exactly, and keys a batch does not touch cost it
+nothing beyond the history scan, which Parquet prunes to the touched keys'
+row groups when the history is clustered by key.
+
+:class:`LastEvent` keeps only each key's latest row (by arrival) for jobs
+that compare every event with its predecessor.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemark.operators.arrival import SEQ_BUCKET, null_safe_join, previous_row, seq_bucket
+from tidemark.streaming.engine import BATCH, BatchTables
+
+
+def semi_join(df: DataFrame, keys_df: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``keys`` appear in ``keys_df`` (null matches null)."""
+    renamed = keys_df.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+    cond = [df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys]
+    return df.join(renamed, cond, how)
+
+
+def latest_batch(tables: BatchTables, name: str, before: int) -> DataFrame | None:
+    """The whole-table version of ``name`` written by the newest batch before ``before``."""
+    df = tables.read(name, before=before)
+    if df is None:
+        return None
+    newest = df.agg(F.max(BATCH).alias("b")).first()["b"]
+    if newest is None:
+        return None
+    return df.where(F.col(BATCH) == F.lit(newest)).drop(BATCH)
+
+
+class KeyedResults:
+    """Results per key, recomputed from history for the keys each batch touches."""
+
+    def __init__(self, tables: BatchTables, keys: Sequence[str],
+                 compute: Callable[[DataFrame], DataFrame], history: str = "history"):
+        self.tables = tables
+        self.keys = list(keys)
+        self.compute = compute
+        self.history = history
+
+    def update(self, rows: DataFrame, batch_id: int) -> None:
+        """Add ``rows`` (already landed or derived from landed rows) to the
+        history and rewrite the results of the keys they touch."""
+        self.tables.write(self.history, rows, batch_id)
+        touched = self.tables.read(self.history, upto=batch_id).where(
+            F.col(BATCH) == F.lit(int(batch_id))).select(*self.keys).distinct()
+        self.tables.write("touched", touched, batch_id)
+        past = self.tables.read(self.history, upto=batch_id).drop(BATCH)
+        mine = semi_join(past, self.tables.read("touched", upto=batch_id)
+                         .where(F.col(BATCH) == F.lit(int(batch_id))), self.keys)
+        self.tables.write("results", self.compute(mine), batch_id)
+
+    def result(self) -> DataFrame | None:
+        """The latest version of every key's results."""
+        touched = self.tables.read("touched")
+        results = self.tables.read("results")
+        if touched is None or results is None:
+            return None
+        newest = touched.groupBy(*self.keys).agg(F.max(BATCH).alias("__newest"))
+        ren = newest.select(*[F.col(k).alias(f"__k_{k}") for k in self.keys], "__newest")
+        cond = [results[k].eqNullSafe(ren[f"__k_{k}"]) for k in self.keys]
+        cond.append(results[BATCH] == ren["__newest"])
+        return results.join(ren, cond, "left_semi").drop(BATCH)
+
+
+class LastEvent:
+    """Each key's previous event across micro-batches, keeping only the last one as state."""
+
+    TABLE = "last_event"
+
+    def __init__(self, tables: BatchTables, keys: Sequence[str], cols: Sequence[str], order: str = "seq"):
+        self.tables = tables
+        self.keys = list(keys)
+        self.cols = list(cols)
+        self.order = order
+
+    def previous(self, rows: DataFrame, batch_id: int, out: str = "__prev") -> DataFrame:
+        """``rows`` with struct ``out``: the key's previous event, from this
+        batch or carried from earlier ones; also records the new state."""
+        rows = rows.withColumn("__b", seq_bucket(self.order, SEQ_BUCKET))
+        rows = previous_row(rows, self.keys, "__b", [self.order], self.cols, out).drop("__b")
+        payload = F.struct(*[F.col(c) for c in self.cols])
+        mine = rows.groupBy(*self.keys).agg(F.max_by(payload, F.col(self.order)).alias("__last"),
+                                            F.max(self.order).alias("__at"))
+        carried = latest_batch(self.tables, self.TABLE, batch_id)
+        if carried is not None:
+            rows = null_safe_join(rows, carried.drop("__at"), self.keys, "left")
+            rows = rows.withColumn(out, F.coalesce(F.col(out), F.col("__last"))).drop("__last")
+            mine = mine.unionByName(carried)
+        state = (mine.withColumn("__r", F.row_number().over(
+            Window.partitionBy(*self.keys).orderBy(F.col("__at").desc())))
+            .where(F.col("__r") == 1).drop("__r"))
+        self.tables.write(self.TABLE, state, batch_id)
+        return rows
