@@ -90,6 +90,32 @@ def previous_row(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequenc
             .drop("__carry"))
 
 
+def next_row_where(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                   cond: Column, cols: Sequence[str], out: str = "next") -> DataFrame:
+    """Struct ``out`` holding ``cols`` of the key's first *later* row, in
+    (bucket, *order) order, on which ``cond`` holds; null if there is none.
+
+    Rows are scanned in reverse order, so each window frame only grows and
+    the search stays linear in the bucket size.  A bucket with no such row
+    takes the first one of the key's nearest later bucket that has one.
+    """
+    keys = list(keys)
+    hit = F.when(cond, F.struct(*[F.col(c) for c in cols]))
+    # min_by skips rows whose ordering value is null, i.e. rows failing cond.
+    first = (df.groupBy(*keys, bucket)
+             .agg(F.min_by(hit, F.when(cond, F.struct(*[F.col(c) for c in order]))).alias("__first")))
+    later_buckets = (Window.partitionBy(*keys).orderBy(F.col(bucket).desc())
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    carried = first.select(*keys, bucket,
+                           F.last("__first", ignorenulls=True).over(later_buckets).alias("__carry"))
+    joined = null_safe_join(df, carried, keys + [bucket])
+    later_rows = (Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).desc() for c in order])
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    return (joined.withColumn(out, F.coalesce(F.last(hit, ignorenulls=True).over(later_rows),
+                                              F.col("__carry")))
+            .drop("__carry"))
+
+
 def prior_max(df: DataFrame, order: str, value: str, out: str,
               initial: Column | None = None, max_buckets: int = 1 << 18) -> DataFrame:
     """Greatest ``value`` among all rows with a strictly smaller integer ``order``.

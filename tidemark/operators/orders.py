@@ -1,16 +1,19 @@
 """Order life cycle: create-then-pay matching, timeouts and four-way status.
 
 Only event types exactly 'create' and 'pay' with a known time take part.
-Order ids do not repeat across orders, so an order's handful of events fits
-one window partition; no order can be a hot key.
+Create-then-pay pairing searches each order's events per hour of event time
+with a carry between hours, so even an order id repeated across a large
+share of the rows is split over many tasks; the status per order is a
+plain aggregate with map-side partial results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import to_micros
+from tidemark.operators.patterns import match_followed_by
 
 STATUSES = ("paid", "paid_late", "timeout", "pay_without_create")
 
@@ -27,18 +30,12 @@ def creates_with_next_pay(events: DataFrame, within="15 minutes",
     create matches iff ``pay_ts - create_ts < within``.  Two creates may take
     the same pay; a pay with no earlier create yields nothing.
     """
-    rows = lifecycle_events(events)
-    later = (Window.partitionBy("order_id").orderBy("ts", *order)
-             .rowsBetween(1, Window.unboundedFollowing))
-    next_pay = F.first(F.when(F.col("event_type") == "pay", F.struct(
-        F.col("ts").alias("ts"), F.col("tx_id").alias("tx_id"))), ignorenulls=True).over(later)
-    within_us = to_micros(within)
-    deadline = F.timestamp_micros(F.unix_micros(F.col("ts")) + F.lit(within_us))
-    return (rows.withColumn("__next", next_pay)
-            .where(F.col("event_type") == "create")
-            .select("order_id", F.col("ts").alias("create_ts"), F.col("__next.ts").alias("pay_ts"),
-                    F.col("__next.tx_id").alias("tx_id"), deadline.alias("deadline"))
-            .withColumn("matched", F.coalesce(F.col("pay_ts") < F.col("deadline"), F.lit(False))))
+    rows = match_followed_by(lifecycle_events(events), ["order_id"], F.col("event_type") == "create",
+                             F.col("event_type") == "pay", within, order, carry=["ts", "tx_id"],
+                             out="__next")
+    deadline = F.timestamp_micros(F.unix_micros(F.col("ts")) + F.lit(to_micros(within)))
+    return rows.select("order_id", F.col("ts").alias("create_ts"), F.col("__next.ts").alias("pay_ts"),
+                       F.col("__next.tx_id").alias("tx_id"), deadline.alias("deadline"), "matched")
 
 
 def orders_paid(events: DataFrame, within="15 minutes", order=("seq",)) -> DataFrame:
