@@ -69,6 +69,7 @@ def _over(tables: dict[str, str], statement: str) -> str:
 
 
 def _landed(texts: dict[str, str], batch, parsers: dict[str, str]) -> str:
+    """``batch`` (a statement name, or a union of (name, columns)) over parsed lines."""
     tables = {name: _body(texts[parser]) for name, parser in parsers.items()}
     if isinstance(batch, str):
         return _over(tables, _body(texts[batch]))
@@ -76,6 +77,14 @@ def _landed(texts: dict[str, str], batch, parsers: dict[str, str]) -> str:
     return _over(tables, union)
 
 
+def over_landed(batch, parsers: dict[str, str]) -> str:
+    """The SQL of ``batch`` run over the named tables parsed from
+    ``landing_lines`` by the named parsing statements, e.g.
+    ``over_landed("hot_items", {"user_behavior": "ingest_behavior"})``."""
+    texts = {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    return _landed(texts, batch, parsers)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text, for every ``.sql`` file in this folder, for the
     jobs whose result equals a batch job's, and for the whole jobs over
