@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import (first_window_end, from_micros, last_window_end,
                                          to_micros, tumbling_end)
+from tidemark.operators.arrival import null_safe_join
 
 # Fan-outs up to this many windows per event use Spark's window expression.
 EXPAND_LIMIT = 16
+# Window steps per time bucket of the change-point form (about 3.8 days at 5 s).
+CHANGE_BUCKET = 1 << 16
 
 
 def range_counts(df: DataFrame, keys: Sequence[str], lo_us: Column, hi_us: Column,
@@ -42,13 +45,24 @@ def range_counts(df: DataFrame, keys: Sequence[str], lo_us: Column, hi_us: Colum
         F.struct((F.col("__hi") + F.lit(step_us)).alias("p"), F.lit(-1).alias("d")),
     )).alias("__c"))
     net = (changes.groupBy(*keys, F.col("__c.p").alias("__p"))
-           .agg(F.sum("__c.d").alias("__d")))
-    ordered = Window.partitionBy(*keys).orderBy("__p")
-    levels = net.select(
-        *keys, "__p",
-        F.sum("__d").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__level"),
-        F.lead("__p").over(ordered).alias("__next"),
-    ).where(F.col("__level") > 0)
+           .agg(F.sum("__c.d").alias("__d"))
+           .withColumn("__b", F.floor(F.col("__p") / F.lit(step_us * CHANGE_BUCKET)).cast("bigint")))
+    # Running level and next change point per key, computed per time bucket:
+    # a one-row-per-bucket table carries the level reached before the bucket
+    # and the first point of the key's next bucket, so a key with a long
+    # history spreads over many tasks and one join brings both back.
+    by_bucket = Window.partitionBy(*keys).orderBy("__b")
+    carry = (net.groupBy(*keys, "__b").agg(F.sum("__d").alias("__bd"), F.min("__p").alias("__first"))
+             .select(*keys, "__b",
+                     F.coalesce(F.sum("__bd").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                                F.lit(0)).alias("__off"),
+                     F.lead("__first").over(by_bucket).alias("__later")))
+    within = Window.partitionBy(*keys, "__b").orderBy("__p")
+    level = F.col("__off") + F.sum("__d").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    levels = (null_safe_join(net, carry, keys + ["__b"])
+              .select(*keys, "__p", level.alias("__level"),
+                      F.coalesce(F.lead("__p").over(within), F.col("__later")).alias("__next"))
+              .where(F.col("__level") > 0))
     ends = F.explode(F.sequence(F.col("__p"), F.col("__next") - F.lit(step_us), F.lit(step_us)))
     return (levels.select(*keys, ends.alias("__end"), F.col("__level").cast("bigint").alias(out))
             .select(*keys, from_micros(F.col("__end")).alias("window_end"), out))
