@@ -51,3 +51,17 @@ def test_line_endings_and_empty_files(spark, tmp_path):
     unnumbered = read_lines(spark, str(folder), root=str(folder), numbered=False)
     assert unnumbered.columns == ["file_path", "value"]
     assert unnumbered.count() == 5
+
+
+def test_streamed_files_give_the_batch_lines(spark, data_dir, tmp_path):
+    table = pq.read_table(f"{data_dir}/odd/landing_lines.parquet")
+    _write_files(table, str(tmp_path / "in"))
+    stream = read_lines(spark, str(tmp_path / "in" / "landing"), root=str(tmp_path / "in"),
+                        streaming=True, max_files_per_trigger=1)
+    query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", str(tmp_path / "chk")).trigger(availableNow=True).start())
+    query.awaitTermination(300)
+    assert query.exception() is None
+    assert query.lastProgress is not None
+    streamed = spark.read.parquet(str(tmp_path / "out")).toArrow()
+    assert differences(streamed, table.select(["file_path", "line_no", "value"])) == ""
