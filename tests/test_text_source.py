@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 
 from frames import differences
 from tidemark.sources.landing import parse_feed
+from tidemark.sources.sinks import show_stream
 from tidemark.sources.text import read_lines
 
 
@@ -65,3 +66,16 @@ def test_streamed_files_give_the_batch_lines(spark, data_dir, tmp_path):
     assert query.lastProgress is not None
     streamed = spark.read.parquet(str(tmp_path / "out")).toArrow()
     assert differences(streamed, table.select(["file_path", "line_no", "value"])) == ""
+
+
+def test_console_stream_prints_each_batch_under_its_label(spark, tmp_path, capfd):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i in range(2):
+        (folder / f"part-{i}.csv").write_text(f"line-{i}\n")
+    stream = read_lines(spark, str(folder), root=str(folder), streaming=True, max_files_per_trigger=1)
+    query = show_stream(stream, str(tmp_path / "chk"), label="landed", available_now=True)
+    query.awaitTermination(120)
+    printed = capfd.readouterr().out
+    assert "== landed batch 0" in printed and "== landed batch 1" in printed
+    assert "line-0" in printed and "line-1" in printed

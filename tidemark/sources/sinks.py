@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -33,3 +34,21 @@ def show(df: DataFrame, label: str | None = None, n: int = 20) -> None:
     if label:
         print(f"== {label}")
     df.show(n, truncate=False)
+
+
+def show_stream(df: DataFrame, checkpoint: str, label: str | None = None, n: int = 20,
+                output_mode: str = "append", available_now: bool = False) -> StreamingQuery:
+    """Print every micro-batch of a streaming ``df`` to the console under
+    ``label`` and the batch id; returns the running query.
+
+    ``checkpoint`` must be a folder only this query uses.  With
+    ``available_now`` the query stops once everything present is printed.
+    """
+    def print_batch(batch: DataFrame, batch_id: int) -> None:
+        show(batch, f"{label} batch {batch_id}" if label else f"batch {batch_id}", n)
+
+    writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(print_batch))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
