@@ -1,6 +1,6 @@
 """App-marketing counts per channel and behaviour.
 
-The reference workload slides a one-day window every five seconds, so each
+The default window is one day sliding every five seconds, so each
 event lies in 17,280 windows; the change-point form of
 :func:`tidemark.operators.windows.sliding_counts` keeps the work
 proportional to input plus output instead of input times fan-out.
