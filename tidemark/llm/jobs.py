@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, chat_tree, decontaminate, language, nearest, secret_scan, url_filter
+from tidemark.llm import byte_bpe, chat_tree, decontaminate, language, near_copies, nearest, secret_scan, url_filter
 from tidemark.session import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -91,3 +91,8 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
         F.col("vec_id").alias("id"), F.transform(component, lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
     found = nearest.top_k(vectors, vectors.where(F.col("id") % 20 == 0), 20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_components(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are near copies of each other, directly or through others."""
+    return near_copies.link(read_table(spark, root, "documents").select("doc_id", "text"))
