@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, chat_tree, decontaminate, language, near_copies, nearest, secret_scan, url_filter
+from tidemark.llm import (
+    byte_bpe, chat_tree, decontaminate, language, near_copies, nearest, repeats, secret_scan, url_filter)
 from tidemark.session import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -96,3 +97,9 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near copies of each other, directly or through others."""
     return near_copies.link(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,30 +21,24 @@ from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import add_columns, slices, texts_of
 from tidemark.llm.components import components
+from tidemark.llm.joins import sized
+from tidemark.llm.meeting import PACK_COLUMNS, PACK_FIELDS, buckets_for, meetings, packs
 from tidemark.llm.shingles import distinct, mix, shingles
 from tidemark.session import run_folder
 
 #: Shingles known to be frequent, which come last in the common order.  Any
 #: order finds all links; this one keeps lists short.
 FREQUENT = 65_536
-#: Document ids that are sent to every task; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 #: Largest size at which subsets are considered for small sets.
 MOST_SMALL = 16
 
-#: Entries of lists that a task sorts at a time, about.
-BUCKET_ENTRIES = 1 << 21
-LEAST_BUCKETS = 64
 #: Documents whose entries a task packs together.
 PACK_DOCUMENTS = 2048
-#: Entries of one list in one pack from which on they are taken for themselves.
-LONG_LIST = 64
 
 
 def _subset_sizes(n: int) -> list[int]:
@@ -112,48 +106,17 @@ def _statistics(documents: DataFrame) -> tuple[np.ndarray, dict[int, int], int,
     return frequent, sizes, total, total / max(1, few.get((2, 1), 0))
 
 
-# Entries travel packed: the parts of their keys, documents and sizes as arrays.
-_PACK = {"high": np.uint16, "low": np.uint32, "document": np.int64, "size": np.uint8}
-_PACKED = "bucket int, doc_id bigint, n int, first bigint, " + ", ".join(f"{c} binary" for c in _PACK)
-_ENTRIES = "doc_id bigint, n int, first bigint, key bigint, size int"
-
-
-def _pack(bucket: int, keys: np.ndarray, documents: np.ndarray, sizes: np.ndarray) -> dict:
-    # 48 bits of a key are enough: lists that fall together only cost comparisons.
-    parts = {"high": keys >> np.uint64(32), "low": keys, "document": documents, "size": sizes}
-    return {"bucket": bucket, **{c: parts[c].astype(kind).tobytes() for c, kind in _PACK.items()}}
-
-
 def _filed(documents: DataFrame) -> DataFrame:
-    """Rows of ``_PACKED``: one per document, and packs of entries of lists.
+    """One row per document (doc_id, n, first), and packs of entries of lists.
 
     Of equal sets that a task sees only the first is filed; ``first`` is its
     doc_id.  Documents without words or doc_id are in no list.
     """
     frequent, small_sizes, total, list_length = _statistics(documents)
     boundary = small_boundary(small_sizes, list_length)
-    buckets = max(LEAST_BUCKETS, total // 2 // BUCKET_ENTRIES)
+    buckets = buckets_for(total // 2)
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
-    schema = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("n", pa.int32()), ("first", pa.int64()),
-                        *[(c, pa.binary()) for c in _PACK]])
-
-    def packs(keys: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> Iterator[dict]:
-        order = np.argsort(keys)
-        keys, owners, sizes = keys[order], owners[order], sizes[order]
-        begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        times = np.diff(begins, append=len(keys))
-        # A long list is passed on by itself, and only its first entry meets those of other tasks.
-        long = np.repeat(times >= LONG_LIST, times)
-        if long.any():
-            yield _pack(-1 - int(keys[long][0] % np.uint64(buckets)), keys[long], owners[long], sizes[long])
-            kept = ~long
-            kept[begins] = True
-            keys, owners, sizes = keys[kept], owners[kept], sizes[kept]
-        # Packs keep the lower 48 bits, so buckets go by the other 16.
-        bucket = (keys >> np.uint64(48)).astype(np.int64) * buckets >> 16
-        edges = np.flatnonzero(np.diff(bucket, prepend=-1))
-        for start, end in zip(edges, [*edges[1:], len(keys)]):
-            yield _pack(int(bucket[start]), keys[start:end], owners[start:end], sizes[start:end])
+    schema = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("n", pa.int32()), ("first", pa.int64()), *PACK_FIELDS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}
@@ -171,50 +134,11 @@ def _filed(documents: DataFrame) -> DataFrame:
                             sizes.append(np.full(len(keys[-1]), int(log(len(own), 4 / 3))))
                     rows.append({"bucket": len(own) % buckets, "doc_id": doc_id, "n": len(own), "first": first})
                 if keys:
-                    rows += packs(*map(np.concatenate, (keys, owners, sizes)))
+                    rows += packs(*map(np.concatenate, (keys, owners, sizes)), buckets)
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, _PACKED)
-
-
-def _meetings(filed: DataFrame) -> DataFrame:
-    """Rows of ``_ENTRIES``: the documents as they are, and the entries of the
-    lists where documents meet.  Of lists with the same members that a task
-    sees together, one is kept."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int32()), ("first", pa.int64()), ("key", pa.int64()), ("size", pa.int32())])
-
-    def entries(packs: list[dict]) -> pa.RecordBatch:
-        part = {c: np.frombuffer(b"".join(p[c] for p in packs), kind) for c, kind in _PACK.items()}
-        keys = part["high"].astype(np.int64) << 32 | part["low"]
-        order = np.argsort(keys)
-        keys, owners = keys[order], part["document"][order]
-        begins = np.flatnonzero(np.diff(keys, prepend=-1))
-        times = np.diff(begins, append=len(keys))
-        members = np.add.reduceat(mix(owners.view(np.uint64)), begins)
-        kept = np.zeros(len(begins), bool)
-        kept[np.unique(np.where(times > 1, members, members[0]), return_index=True)[1]] = True
-        rows = np.repeat(kept & (times > 1), times)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(owners[rows]), pa.nulls(rows.sum(), pa.int32()), pa.nulls(rows.sum(), pa.int64()), pa.array(keys[rows]),
-             pa.array(part["size"][order][rows].astype(np.int32))], schema=schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
-        for batch in slices(batches):
-            own = batch.filter(pc.is_null(batch.column("low")))
-            yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("n"), own.column("first"),
-                                              pa.nulls(own.num_rows, pa.int64()), pa.nulls(own.num_rows, pa.int32())], schema=schema)
-            for pack in batch.filter(pc.is_valid(batch.column("low"))).to_pylist():
-                # Packs of long lists, in buckets below 0, are complete by themselves.
-                if held and (pack["bucket"] != current or current < 0):
-                    yield entries(held)
-                    held = []
-                current = pack["bucket"]
-                held.append(pack)
-        if held:
-            yield entries(held)
-
-    return filed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, _ENTRIES)
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+        run, f"bucket int, doc_id bigint, n int, first bigint, {PACK_COLUMNS}")
 
 
 def _sets(documents: DataFrame) -> DataFrame:
@@ -270,14 +194,14 @@ def link(documents: DataFrame) -> DataFrame:
     component; a row without doc_id has no component.
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "near-copies")
-    _meetings(_filed(documents)).write.parquet(f"{folder}/lists")
+    meetings(_filed(documents), {"doc_id": "bigint", "n": "int", "first": "bigint"}, merge_lists=True).write.parquet(f"{folder}/lists")
     rows = spark.read.parquet(f"{folder}/lists")
     every, lists = (rows.where(F.col("key").isNull()),
-                    rows.where(F.col("key").isNotNull()).select("key", "doc_id", "size"))
+                    rows.where(F.col("key").isNotNull()).select("key", F.col("owner").alias("doc_id"), F.col("note").alias("size")))
     copies = every.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where(F.col("a") != F.col("b"))
 
-    ids = lists.select("doc_id").distinct()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    lists.select("doc_id").distinct().write.parquet(f"{folder}/ids")
+    ids = sized(spark.read.parquet(f"{folder}/ids"))
     alike = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     _sets(alike).dropDuplicates(["doc_id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")

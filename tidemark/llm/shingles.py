@@ -22,6 +22,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0][:n], _POWERS[1][:n]
 
 
+def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all prefixes of some bytes, from the empty one on.  That of
+    the bytes from i to j is ``(sums[j] - sums[i]) * down[i]``."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:-1], out=sums[1:])
+    return sums, down
+
+
 def shingles(text: str | None) -> np.ndarray:
     """The distinct runs of five words of a text, as sorted hashes.
 
@@ -32,10 +41,7 @@ def shingles(text: str | None) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     data = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
-    up, down = _powers(len(data))
-    # Hashes of all prefixes; a run's hash is a difference, moved to place 0.
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up, out=sums[1:])
+    sums, down = prefix_hashes(data)
     ends = np.flatnonzero(data == 32) + 1
     starts = np.concatenate([[0], ends[:-1]])
     run = min(WORDS, len(words))
