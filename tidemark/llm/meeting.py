@@ -63,7 +63,7 @@ def packs(keys: np.ndarray, owners: np.ndarray, notes: np.ndarray, buckets: int)
         yield _pack(int(bucket[start]), keys[start:end], owners[start:end], notes[start:end])
 
 
-def _shared(held: list[dict], merge_lists: bool) -> list[pa.Array]:
+def _shared(held: list[dict], by_owners: bool) -> list[pa.Array]:
     part = {c: np.frombuffer(b"".join(p[c] for p in held), kind) for c, kind in _PARTS.items()}
     keys = part["high"].astype(np.int64) << 32 | part["low"]
     order = np.argsort(keys)
@@ -71,20 +71,20 @@ def _shared(held: list[dict], merge_lists: bool) -> list[pa.Array]:
     begins = np.flatnonzero(np.diff(keys, prepend=-1))
     times = np.diff(begins, append=len(keys))
     kept = times > 1
-    if merge_lists:
+    if by_owners:
         members = np.add.reduceat(mix(owners.view(np.uint64)), begins)
-        only = np.zeros(len(begins), bool)
-        only[np.flatnonzero(kept)[np.unique(members[kept], return_index=True)[1]]] = True
-        kept = only
+        keys = np.repeat(members, times).view(np.int64)
+        kept[np.setdiff1d(np.flatnonzero(kept), np.flatnonzero(kept)[np.unique(members[kept], return_index=True)[1]])] = False
     rows = np.repeat(kept, times)
     return [pa.array(keys[rows]), pa.array(owners[rows]), pa.array(part["note"][order][rows])]
 
 
-def meetings(filed: DataFrame, others: dict[str, str], merge_lists: bool = False) -> DataFrame:
+def meetings(filed: DataFrame, others: dict[str, str], by_owners: bool = False) -> DataFrame:
     """Entries of ``filed`` whose key has more than one, as rows of
     ``ENTRY_COLUMNS``; rows of ``filed`` that are no packs pass through with
-    their columns ``others`` (name to type).  With ``merge_lists``, one key is
-    kept of those in a bucket that have the same owners."""
+    their columns ``others`` (name to type).  With ``by_owners``, keys
+    are renamed after the set of their owners, so keys that the same owners
+    share become one; each bucket then gives it once."""
     schema = pa.schema(ENTRY_FIELDS)
     names = [*schema.names, *others]
 
@@ -92,7 +92,7 @@ def meetings(filed: DataFrame, others: dict[str, str], merge_lists: bool = False
         current, held, rest = None, [], []
 
         def found() -> pa.RecordBatch:
-            arrays = _shared(held, merge_lists)
+            arrays = _shared(held, by_owners)
             return pa.RecordBatch.from_arrays([*arrays, *[pa.nulls(len(arrays[0]), f) for f in rest]], names=names)
 
         for batch in slices(batches):

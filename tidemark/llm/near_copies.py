@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import combinations
-from math import ceil, comb, log
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,10 @@ from tidemark.session import run_folder
 #: Shingles known to be frequent, which come last in the common order.  Any
 #: order finds all links; this one keeps lists short.
 FREQUENT = 65_536
+#: Bits of a set's sketch.
+PARITY_BITS = 2048
+#: Entries of a list that are compared with others at a time, about.
+BLOCK = 512
 #: Largest size at which subsets are considered for small sets.
 MOST_SMALL = 16
 
@@ -41,6 +45,20 @@ MOST_SMALL = 16
 PACK_DOCUMENTS = 2048
 
 
+def parity(own: np.ndarray) -> bytes:
+    """For each of ``PARITY_BITS`` classes of shingles, whether the set has an
+    odd number of them.  Two sets differ in at least as many shingles as their
+    sketches do in bits, so sketches can rule a link out, exactly."""
+    counts = np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits(counts & 1).tobytes()
+
+
+def _can_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Whether sketches (as rows of 64-bit words) allow a similarity of 3/4:
+    at most 1/7 of both sizes together may differ."""
+    return 7 * np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64) <= size_a + size_b
+
+
 def _subset_sizes(n: int) -> list[int]:
     """What a set of n shares at least with a similar one, for each size that
     the larger of the two can have."""
@@ -107,7 +125,7 @@ def _statistics(documents: DataFrame) -> tuple[np.ndarray, dict[int, int], int,
 
 
 def _filed(documents: DataFrame) -> DataFrame:
-    """One row per document (doc_id, n, first), and packs of entries of lists.
+    """One row per document (doc_id, n, first, parity), and packs of entries of lists.
 
     Of equal sets that a task sees only the first is filed; ``first`` is its
     doc_id.  Documents without words or doc_id are in no list.
@@ -116,14 +134,15 @@ def _filed(documents: DataFrame) -> DataFrame:
     boundary = small_boundary(small_sizes, list_length)
     buckets = buckets_for(total // 2)
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
-    schema = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("n", pa.int32()), ("first", pa.int64()), *PACK_FIELDS])
+    schema = pa.schema([("bucket", pa.int32()), ("doc_id", pa.int64()), ("n", pa.int32()), ("first", pa.int64()),
+                        ("parity", pa.binary()), *PACK_FIELDS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}
         for batch in batches:
             for start in range(0, batch.num_rows, PACK_DOCUMENTS):
                 part = batch.slice(start, PACK_DOCUMENTS)
-                rows, keys, owners, sizes = [], [], [], []
+                rows, keys, owners, notes = [], [], [], []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                     own, first = shingles(text), doc_id
                     if len(own) and doc_id is not None:
@@ -131,14 +150,14 @@ def _filed(documents: DataFrame) -> DataFrame:
                         if first == doc_id:
                             keys.append(_keys(own, shared.value, boundary))
                             owners.append(np.full(len(keys[-1]), doc_id))
-                            sizes.append(np.full(len(keys[-1]), int(log(len(own), 4 / 3))))
-                    rows.append({"bucket": len(own) % buckets, "doc_id": doc_id, "n": len(own), "first": first})
+                            notes.append(np.zeros(len(keys[-1]), np.int32))
+                    rows.append({"bucket": len(own) % buckets, "doc_id": doc_id, "n": len(own), "first": first, "parity": parity(own)})
                 if keys:
-                    rows += packs(*map(np.concatenate, (keys, owners, sizes)), buckets)
+                    rows += packs(*map(np.concatenate, (keys, owners, notes)), buckets)
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, f"bucket int, doc_id bigint, n int, first bigint, {PACK_COLUMNS}")
+        run, f"bucket int, doc_id bigint, n int, first bigint, parity binary, {PACK_COLUMNS}")
 
 
 def _sets(documents: DataFrame) -> DataFrame:
@@ -149,8 +168,22 @@ def _sets(documents: DataFrame) -> DataFrame:
     return add_columns(documents, "shingles binary", compute).drop("text")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar."""
+def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that sketches do not rule out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+                     for c in ("parity_a", "parity_b")]
+            sizes = [batch.column(c).to_numpy().astype(np.int64) for c in ("n_a", "n_b")]
+            yield batch.select(["a", "b"]).filter(pa.array(_can_be_similar(*words, *sizes)))
+
+    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("parity").alias(f"parity_{name}"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "n_a", "n_b", "parity_a", "parity_b").mapInArrow(
+        run, "a bigint, b bigint")
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
+    """Those of the pairs (a, b), which are stored in ``folder``, whose sets are similar."""
     def similar(a: bytes, others: list[bytes]) -> np.ndarray:
         """100 * shared >= 75 * united, for one set with several."""
         own, theirs = np.frombuffer(a, np.uint64), np.frombuffer(b"".join(others), np.uint64)
@@ -166,10 +199,41 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             kept = [similar(batch.column("set_a")[i].as_py(), others[i:j]) for i, j in zip(edges, edges[1:])]
             yield batch.select(["a", "b"]).filter(pa.array(np.concatenate(kept)))
 
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = documents.sparkSession.read.parquet(f"{folder}/pairs")
+    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(f"{folder}/ids")
+    ids = sized(documents.sparkSession.read.parquet(f"{folder}/ids"))
+    _sets(documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")).dropDuplicates(["doc_id"]).write.parquet(f"{folder}/sets")
+    sets = documents.sparkSession.read.parquet(f"{folder}/sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b").mapInArrow(run, "a bigint, b bigint")
 
 
+def _close_in_lists(mixed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs that meet in a list, lie in different components, and are not
+    ruled out by their sketches.  Lists are compared block by block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = []
+            for row in batch.to_pylist():
+                ours, theirs = ([np.array([e[c] for e in side]) for c in ("doc_id", "component", "n")]
+                                + [np.frombuffer(b"".join(e["parity"] for e in side), np.uint64).reshape(len(side), -1)]
+                                for side in (row["others"], row["entries"]))
+                for doc_id, component, n, own in zip(*ours):
+                    hit = (theirs[1] != component) & _can_be_similar(own, theirs[3], n, theirs[2])
+                    found += [(doc_id, other) for other in theirs[0][hit]]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK))
+    known = mixed.join(sketches.select("doc_id", "n", "parity"), "doc_id").withColumn("block", block)
+    entry = F.struct("doc_id", "component", "n", "parity")
+    blocks = known.groupBy("key", "block").agg(
+        F.collect_list(entry).alias("entries"), F.collect_list(F.when(F.col("component") != F.col("main"), entry)).alias("others"))
+    others = blocks.where(F.size("others") > 0).select("key", "others")
+    return others.join(blocks.select("key", "entries"), "key").select("others", "entries").mapInArrow(run, "a bigint, b bigint").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _apart(lists: DataFrame, known: DataFrame | None) -> DataFrame:
     """The entries of lists with members of several components, each with its
     component, the list's largest one (``main``) and a member of that (``hub``)."""
@@ -179,9 +243,9 @@ def _apart(lists: DataFrame, known: DataFrame | None) -> DataFrame:
         placed = lists.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
     main = (placed.groupBy("key", "component").agg(F.count("*").alias("m"), F.min("doc_id").alias("hub"))
-            .groupBy("key").agg(F.max(F.struct("m", "component", "hub")).alias("top"), F.count("*").alias("parts"))
-            .where(F.col("parts") > 1).select("key", F.col("top.component").alias("main"), F.col("top.hub").alias("hub")))
-    return placed.select("key", "doc_id", "size", "component").join(main, "key")
+            .groupBy("key").agg(F.max(F.struct("m", "component", "hub")).alias("top"), F.count("*").alias("parts"), F.sum("m").alias("members"))
+            .where(F.col("parts") > 1).select("key", "members", F.col("top.component").alias("main"), F.col("top.hub").alias("hub")))
+    return placed.select("key", "doc_id", "component").join(main, "key")
 
 
 def link(documents: DataFrame) -> DataFrame:
@@ -194,17 +258,15 @@ def link(documents: DataFrame) -> DataFrame:
     component; a row without doc_id has no component.
     """
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "near-copies")
-    meetings(_filed(documents), {"doc_id": "bigint", "n": "int", "first": "bigint"}, merge_lists=True).write.parquet(f"{folder}/lists")
+    meetings(_filed(documents), {"doc_id": "bigint", "n": "int", "first": "bigint", "parity": "binary"},
+             by_owners=True).write.parquet(f"{folder}/lists")
     rows = spark.read.parquet(f"{folder}/lists")
-    every, lists = (rows.where(F.col("key").isNull()),
-                    rows.where(F.col("key").isNotNull()).select("key", F.col("owner").alias("doc_id"), F.col("note").alias("size")))
+    every = rows.where(F.col("key").isNull())
+    (rows.where(F.col("key").isNotNull()).select("key", F.col("owner").alias("doc_id")).distinct()
+     .write.parquet(f"{folder}/distinct-lists"))
+    lists = spark.read.parquet(f"{folder}/distinct-lists")
     copies = every.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where(F.col("a") != F.col("b"))
-
-    lists.select("doc_id").distinct().write.parquet(f"{folder}/ids")
-    ids = sized(spark.read.parquet(f"{folder}/ids"))
-    alike = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    _sets(alike).dropDuplicates(["doc_id"]).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    sketches = every.where(F.col("n") > 0).dropDuplicates(["doc_id"])
 
     # Lists whose members lie in different components: at first, each in its own.
     # One member of each component is compared with one of the list's largest.
@@ -217,7 +279,7 @@ def link(documents: DataFrame) -> DataFrame:
                  .select(F.col("pair.doc_id").alias("a"), F.col("pair.hub").alias("b")))
         tried.write.parquet(f"{folder}/tried/{turn}")
         tried = spark.read.parquet(f"{folder}/tried/{turn}")
-        _verified(tried, sets).write.parquet(f"{folder}/links/turn={turn}")
+        _verified(_close(tried, sketches), documents, f"{folder}/turn/{turn}").write.parquet(f"{folder}/links/turn={turn}")
         links = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links").select("a", "b")
         known = components(links)
         similar = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links/turn={turn}").count()
@@ -229,12 +291,7 @@ def link(documents: DataFrame) -> DataFrame:
     # What lies apart now is mostly not alike: compare all members that are not
     # of their list's largest component with the members of other components.
     mixed = _apart(lists, known)
-    others = mixed.where(F.col("component") != F.col("main")).select("key", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "size", "component")])
-    apart = (others.join(mixed, "key").where(
-        (F.col("component_a") != F.col("component")) & (F.abs(F.col("size") - F.col("size_a")) <= 1)
-        & ((F.col("component") == F.col("main")) | (F.col("doc_id_a") < F.col("doc_id"))))
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct())
-    _verified(apart, sets).write.parquet(f"{folder}/links/turn={turn}")
+    _verified(_close_in_lists(mixed, sketches), documents, f"{folder}/turn/{turn}").write.parquet(f"{folder}/links/turn={turn}")
 
     found = components(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links").select("a", "b").unionByName(copies))
     return (every.join(found, every["doc_id"] == found["node"], "left")
