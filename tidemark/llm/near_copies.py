@@ -270,7 +270,7 @@ def link(documents: DataFrame) -> DataFrame:
 
     # Lists whose members lie in different components: at first, each in its own.
     # One member of each component is compared with one of the list's largest.
-    known, turn = None, 0
+    known, turn, most = None, 0, 0
     while True:
         mixed = _apart(lists, known)
         tried = (mixed.where(F.col("component") != F.col("main")).groupBy("component", "main")
@@ -284,8 +284,9 @@ def link(documents: DataFrame) -> DataFrame:
         known = components(links)
         similar = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links/turn={turn}").count()
         turn += 1
-        # While many are similar, the next turn links much of what is left.
-        if 4 * similar < tried.count() or similar == 0:
+        most = max(most, similar)
+        # While turns find links, the next one has fewer components to compare.
+        if similar <= most // 100:
             break
 
     # What lies apart now is mostly not alike: compare all members that are not
