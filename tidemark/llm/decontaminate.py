@@ -109,10 +109,12 @@ def find_hits(documents: DataFrame, items: DataFrame) -> DataFrame:
     own = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("own"))
     # One mark per document, at position -1, keeps those without a fingerprint.
     mark = F.array(F.struct(F.lit(0).alias("span"), F.lit(-1).alias("at"), F.lit(None).cast("bigint").alias("hash")))
-    tagged = [F.transform(_fingerprints(F.col("own"), s),
-                          lambda x, s=s: F.struct(F.lit(s).alias("span"), x["at"].alias("at"), x["hash"].alias("hash")))
-              for s in spans]
-    found = own.select("doc_id", "text_hash", "own", F.explode(F.concat(mark, *tagged)).alias("f"))
+
+    def tagged(span: int) -> Column:
+        return F.transform(_fingerprints(F.col("own"), span), lambda x: F.struct(
+            F.lit(span).alias("span"), x["at"].alias("at"), x["hash"].alias("hash")))
+
+    found = own.select("doc_id", "text_hash", "own", F.explode(F.concat(mark, *map(tagged, spans))).alias("f"))
     found = found.select("doc_id", "text_hash", "own", "f.*")
 
     matches = []
