@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+# \z, not $: that also matches before a final line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def strict_integer(col: Column, type_name: str = "bigint") -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import output_folder, read_table
+from tidemark.session import new_output, read_table
 from tidemark.sources.sinks import write_table
 
 
@@ -14,5 +14,6 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def publish(spark: SparkSession, df: DataFrame, job: str, name: str,
             partition_by: str | None = None) -> DataFrame:
-    """Write one of a job's tables and return it read back."""
-    return write_table(df, f"{output_folder(spark, job)}/{name}", partition_by)
+    """Write one of a job's tables, in a folder of this run, and return it read
+    back; tables of earlier runs stay readable."""
+    return write_table(df, new_output(spark, job, name), partition_by)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import orders, reconcile
 from tidemark.plans.common import publish, table
-from tidemark.session import output_folder
+from tidemark.session import new_output
 from tidemark.sources.sinks import route_outputs
 
 
@@ -36,7 +36,7 @@ def order_status(spark: SparkSession, root: str) -> DataFrame:
 def order_outcome_folders(spark: SparkSession, root: str, job: str = "order_outcome_folders") -> DataFrame:
     """Order statuses written one folder per status; rows per folder returned."""
     return route_outputs(orders.order_status(order_events(spark, root)), "status",
-                         f"{output_folder(spark, job)}/by_status")
+                         new_output(spark, job, "by_status"))
 
 
 def tx_matched(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, St
 from tidemark.functions.timecols import first_window_end, from_micros, last_window_end, to_micros
 from tidemark.operators import lateness, logins, orders, reconcile, traffic
 from tidemark.operators.arrival import prior_max
+from tidemark.operators.marketing import counted_market_events
 from tidemark.sources import feed
 from tidemark.sources.access_log import parse_access_log
 from tidemark.sources.sinks import route_outputs
@@ -91,7 +92,7 @@ def app_marketing_job(spark: SparkSession, root: str, folder: str | None = None,
     day_us = to_micros("1 day")
     spec = WindowedCounts(
         ["channel", "behavior"], "1 day", "5 seconds",
-        select=lambda df: df.where(F.col("behavior") != "uninstall"),
+        select=counted_market_events,
         finish=lambda c: c.select(from_micros(F.unix_micros(F.col("window_end")) - F.lit(day_us)).alias("window_start"),
                                   "window_end", "channel", "behavior", "cnt"))
     return _windowed(spark, root, "market_events", "app_marketing_job", spec, folder, max_files)
@@ -105,7 +106,7 @@ def ad_clicks_by_province_stream(spark: SparkSession, root: str, folder: str | N
     capping = ClickCap(tables, cap)
 
     def prepare(rows: DataFrame, batch_id: int, _tables: BatchTables) -> DataFrame:
-        return capping.rank(rows, batch_id, Clock(tables).before(batch_id))
+        return capping.rank(rows, batch_id)
 
     spec = WindowedCounts(["province"], "1 hour", "5 seconds",
                           select=lambda df: df.where(F.col("rn") <= cap), prepare=prepare)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,3 +74,16 @@ def output_folder(spark: SparkSession, job: str) -> str:
     base = spark.conf.get("tidemark.output.dir", None) or f"{work_root(spark)}/tables"
     return f"{base.rstrip('/')}/{job}"
 
+
+def new_output(spark: SparkSession, job: str, name: str) -> str:
+    """A new folder for one table of one run of a job.  Names sort by time."""
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{output_folder(spark, job)}/{name}/{started}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_output(spark: SparkSession, job: str, name: str) -> str | None:
+    """The folder of the last finished run that wrote this table of a job."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{output_folder(spark, job)}/{name}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)

@@ -78,7 +78,7 @@ def field_value(parts: Column, f: Field) -> Column:
         return strict_integer(raw, "int")
     if f.kind == "epoch_s":
         secs = strict_integer(raw, "bigint")
-        return F.when(F.abs(secs) <= MAX_EPOCH_SECONDS, F.timestamp_seconds(secs))
+        return F.when(secs.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(secs))
     if f.kind == "text_or_null":
         return F.nullif(raw, F.lit(""))
     return raw

@@ -29,14 +29,17 @@ def route_outputs(df: DataFrame, tag_col: str, path: str) -> DataFrame:
     return written.groupBy(tag_col).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def show(df: DataFrame, label: str | None = None, n: int = 20) -> None:
-    """Print rows to the console, optionally under a label."""
+def show(df: DataFrame, label: str | None = None, n: int | None = None) -> None:
+    """Print every row, or the first ``n``, to the console, optionally under a
+    label.  Values are separated by tabs; one partition is held at a time."""
     if label:
         print(f"== {label}")
-    df.show(n, truncate=False)
+    print(*df.columns, sep="\t")
+    for row in (df if n is None else df.limit(n)).toLocalIterator():
+        print(*row, sep="\t")
 
 
-def show_stream(df: DataFrame, checkpoint: str, label: str | None = None, n: int = 20,
+def show_stream(df: DataFrame, checkpoint: str, label: str | None = None, n: int | None = None,
                 output_mode: str = "append", available_now: bool = False) -> StreamingQuery:
     """Print every micro-batch of a streaming ``df`` to the console under
     ``label`` and the batch id; returns the running query.

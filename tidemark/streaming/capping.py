@@ -6,11 +6,8 @@ larger count carries no information.  A batch ranks its own clicks per key
 in ``seq`` order, offsets the ranks by the carried counts and writes the new
 counts as the next state version.
 
-With ``retention`` set, keys whose local day ended more than ``retention``
-before the stream's clock are dropped from the state; a click for such a day
-arriving even later is then counted from zero.  The default keeps every key,
-which is what makes the stream's result equal the batch cap however late a
-click arrives.
+Every key stays in the state, so a click counts the same however late it
+arrives, and the stream's result equals the batch cap.
 """
 
 from __future__ import annotations
@@ -18,27 +15,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import offset_micros, to_micros
 from tidemark.operators.ads import WARNING_TEXT, ranked_clicks
 from tidemark.operators.arrival import null_safe_join
 from tidemark.streaming.engine import BatchTables
 from tidemark.streaming.keyed import latest_batch
 
 KEYS = ["user_id", "ad_id", "day"]
-DAY_US = 86_400_000_000
 
 
 class ClickCap:
     TABLE = "cap_counts"
 
-    def __init__(self, tables: BatchTables, cap: int = 100, offset: str = "+08:00",
-                 retention: str | None = None):
+    def __init__(self, tables: BatchTables, cap: int = 100, offset: str = "+08:00"):
         self.tables = tables
         self.cap = cap
         self.offset = offset
-        self.retention = retention
 
-    def rank(self, clicks: DataFrame, batch_id: int, clock_us: int | None = None) -> DataFrame:
+    def rank(self, clicks: DataFrame, batch_id: int) -> DataFrame:
         """Clicks with a known time, their ``day`` and their rank ``rn`` over
         all batches so far; writes the batch's warnings and the new state."""
         ranked = ranked_clicks(clicks, "day", self.offset, ("seq",))
@@ -49,10 +42,6 @@ class ClickCap:
             ranked = ranked.withColumn("rn", F.col("rn") + F.coalesce(F.col("__before"), F.lit(0))).drop("__before")
             mine = mine.unionByName(carried)
         state = mine.groupBy(*KEYS).agg(F.least(F.sum("seen"), F.lit(self.cap + 1)).cast("bigint").alias("seen"))
-        if self.retention is not None and clock_us is not None:
-            day_end_us = ((F.unix_date(F.col("day")) + 1).cast("bigint") * F.lit(DAY_US)
-                          - F.lit(offset_micros(self.offset)))
-            state = state.where(day_end_us + F.lit(to_micros(self.retention)) > F.lit(clock_us))
         self.tables.write(self.TABLE, state, batch_id)
         warnings = (ranked.where(F.col("rn") == self.cap + 1)
                     .select("user_id", "ad_id", "day", "ts", "seq",
