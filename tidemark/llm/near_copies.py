@@ -8,8 +8,9 @@ to each other, in both, among their first n / 2 + 2; so each set is filed under
 the neighbouring pairs there.  Which sets are small is decided by cost.
 
 Lists can be long where a group of texts is alike.  So members are first
-compared with one other each, turn by turn; that links most groups.  Then only members of a
-list that still lie in different components are compared.
+compared with one other each, turn by turn; that links most groups.  Then only
+members of a list that still lie in different components are compared, the
+likeliest pairs of two components first: one link makes the others needless.
 """
 
 from __future__ import annotations
@@ -53,10 +54,10 @@ def parity(own: np.ndarray) -> bytes:
     return np.packbits(counts & 1).tobytes()
 
 
-def _can_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Whether sketches (as rows of 64-bit words) allow a similarity of 3/4:
-    at most 1/7 of both sizes together may differ."""
-    return 7 * np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64) <= size_a + size_b
+def _difference(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """How much of both sets differs, at least, by their sketches (rows of
+    64-bit words), times 7: above 1 their similarity is below 3/4."""
+    return 7 * np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64) / (size_a + size_b)
 
 
 def _subset_sizes(n: int) -> list[int]:
@@ -151,7 +152,7 @@ def _filed(documents: DataFrame) -> DataFrame:
                             keys.append(_keys(own, shared.value, boundary))
                             owners.append(np.full(len(keys[-1]), doc_id))
                             notes.append(np.zeros(len(keys[-1]), np.int32))
-                    rows.append({"bucket": len(own) % buckets, "doc_id": doc_id, "n": len(own), "first": first, "parity": parity(own)})
+                    rows.append({"bucket": (len(own) if doc_id is None else doc_id) % buckets, "doc_id": doc_id, "n": len(own), "first": first, "parity": parity(own)})
                 if keys:
                     rows += packs(*map(np.concatenate, (keys, owners, notes)), buckets)
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
@@ -175,7 +176,7 @@ def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
             words = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
                      for c in ("parity_a", "parity_b")]
             sizes = [batch.column(c).to_numpy().astype(np.int64) for c in ("n_a", "n_b")]
-            yield batch.select(["a", "b"]).filter(pa.array(_can_be_similar(*words, *sizes)))
+            yield batch.select(["a", "b"]).filter(pa.array(_difference(*words, *sizes) <= 1))
 
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("parity").alias(f"parity_{name}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "n_a", "n_b", "parity_a", "parity_b").mapInArrow(
@@ -209,20 +210,34 @@ def _verified(pairs: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _close_in_lists(mixed: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs that meet in a list, lie in different components, and are not
-    ruled out by their sketches.  Lists are compared block by block."""
+def _likeliest(ours: list[np.ndarray], theirs: list[np.ndarray], most: int) -> np.ndarray:
+    """Rows (a, b, more) for members of two blocks, each given as doc_id,
+    component, size and sketch: for each two components the ``most`` most alike
+    pairs that sketches allow, and whether there are more of them."""
+    gaps = np.array([_difference(own, theirs[3], n, theirs[2]) for n, own in zip(ours[2], ours[3])])
+    i, j = np.nonzero((gaps <= 1) & (ours[1][:, None] != theirs[1]))
+    order = np.lexsort((theirs[0][j], ours[0][i], gaps[i, j], theirs[1][j], ours[1][i]))
+    i, j = i[order], j[order]
+    both = np.stack([ours[1][i], theirs[1][j]])
+    begins = np.flatnonzero(np.concatenate([np.ones(min(1, len(i)), bool), (both[:, 1:] != both[:, :-1]).any(axis=0)]))
+    times = np.diff(begins, append=len(i))
+    kept = np.arange(len(i)) - np.repeat(begins, times) < most
+    return np.stack([ours[0][i], theirs[0][j], np.repeat(times > most, times)], axis=1)[kept]
+
+
+def _close_in_lists(mixed: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
+    """Pairs (a, b) that meet in a list, lie in different components, and are
+    not ruled out by their sketches.  Lists are compared block by block; of two
+    components, two blocks give ``most`` pairs, marked if they have ``more``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = []
+            found = [np.empty((0, 3), np.int64)]
             for row in batch.to_pylist():
-                ours, theirs = ([np.array([e[c] for e in side]) for c in ("doc_id", "component", "n")]
-                                + [np.frombuffer(b"".join(e["parity"] for e in side), np.uint64).reshape(len(side), -1)]
-                                for side in (row["others"], row["entries"]))
-                for doc_id, component, n, own in zip(*ours):
-                    hit = (theirs[1] != component) & _can_be_similar(own, theirs[3], n, theirs[2])
-                    found += [(doc_id, other) for other in theirs[0][hit]]
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+                found.append(_likeliest(*([np.array([e[c] for e in side]) for c in ("doc_id", "component", "n")]
+                                          + [np.frombuffer(b"".join(e["parity"] for e in side), np.uint64).reshape(len(side), -1)]
+                                          for side in (row["others"], row["entries"])), most))
+            a, b, more = np.concatenate(found).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(more > 0)], names=["a", "b", "more"])
 
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK))
     known = mixed.join(sketches.select("doc_id", "n", "parity"), "doc_id").withColumn("block", block)
@@ -230,8 +245,9 @@ def _close_in_lists(mixed: DataFrame, sketches: DataFrame) -> DataFrame:
     blocks = known.groupBy("key", "block").agg(
         F.collect_list(entry).alias("entries"), F.collect_list(F.when(F.col("component") != F.col("main"), entry)).alias("others"))
     others = blocks.where(F.size("others") > 0).select("key", "others")
-    return others.join(blocks.select("key", "entries"), "key").select("others", "entries").mapInArrow(run, "a bigint, b bigint").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return others.join(blocks.select("key", "entries"), "key").select("others", "entries").mapInArrow(
+        run, "a bigint, b bigint, more boolean").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
+        F.max("more").alias("more"))
 
 
 def _apart(lists: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -286,13 +302,21 @@ def link(documents: DataFrame) -> DataFrame:
         turn += 1
         most = max(most, similar)
         # While turns find links, the next one has fewer components to compare.
-        if similar <= most // 100:
+        if similar <= most // 10:
             break
 
     # What lies apart now is mostly not alike: compare all members that are not
-    # of their list's largest component with the members of other components.
-    mixed = _apart(lists, known)
-    _verified(_close_in_lists(mixed, sketches), documents, f"{folder}/turn/{turn}").write.parquet(f"{folder}/links/turn={turn}")
+    # of their list's largest component with the members of other components,
+    # until no two components have pairs left that were not compared.
+    most, complete = 1, False
+    while not complete:
+        _close_in_lists(_apart(lists, known), sketches, most).write.parquet(f"{folder}/close/{turn}")
+        close = spark.read.parquet(f"{folder}/close/{turn}")
+        complete = close.where("more").isEmpty()
+        _verified(close.select("a", "b"), documents, f"{folder}/turn/{turn}").write.parquet(f"{folder}/links/turn={turn}")
+        if not complete:
+            known = components(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links").select("a", "b"))
+        most, turn = 16 * most, turn + 1
 
     found = components(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links").select("a", "b").unionByName(copies))
     return (every.join(found, every["doc_id"] == found["node"], "left")
