@@ -11,8 +11,8 @@ order (a range of ``seq``, a file, an hour) and work in two phases:
    window partitioned by (key, bucket), whose partitions are bounded by the
    bucket size.
 
-The join and the final window share the (key, bucket) hash partitioning, so
-each helper costs one shuffle of the event rows.
+The join and the final window share one struct column of key and bucket, so
+each helper shuffles the event rows once (besides partial aggregates).
 """
 
 from __future__ import annotations
@@ -42,6 +42,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*[f"__r_{c}" for c in on])
 
 
+def _with_bucket_values(df: DataFrame, values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    """``df`` with the further columns of ``values``, which has one row per
+    (keys, bucket), and the struct ``__at`` of both.
+
+    Structs are equal where their fields are, nulls included.  A null-safe join
+    on the columns themselves would leave a partitioning that no window can use.
+    """
+    at = F.struct(*keys, bucket).alias("__at")
+    return df.select("*", at).join(values.select(at, *[c for c in values.columns if c not in (*keys, bucket)]), "__at")
+
+
 def running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
                 value: Column, out: str, peers: bool = False) -> DataFrame:
     """Inclusive running sum of ``value`` per key, in (bucket, *order) order.
@@ -57,12 +68,12 @@ def running_sum(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, bucket,
                                 F.coalesce(F.sum("__bsum").over(before), F.lit(0)).alias("__boff"))
-    joined = null_safe_join(tagged, offsets, keys + [bucket])
-    within = Window.partitionBy(*keys, bucket).orderBy(*order)
+    joined = _with_bucket_values(tagged, offsets, keys, bucket)
+    within = Window.partitionBy("__at").orderBy(*order)
     frame = (within.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
              else within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (joined.withColumn(out, F.col("__boff") + F.sum("__v").over(frame))
-            .drop("__v", "__boff"))
+            .drop("__v", "__boff", "__at"))
 
 
 def arrival_rank(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
@@ -84,10 +95,10 @@ def previous_row(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequenc
             .agg(F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("__last")))
     by_bucket = Window.partitionBy(*keys).orderBy(bucket)
     carried = last.select(*keys, bucket, F.lag("__last").over(by_bucket).alias("__carry"))
-    joined = null_safe_join(df, carried, keys + [bucket])
-    within = Window.partitionBy(*keys, bucket).orderBy(*order)
+    joined = _with_bucket_values(df, carried, keys, bucket)
+    within = Window.partitionBy("__at").orderBy(*order)
     return (joined.withColumn(out, F.coalesce(F.lag(payload).over(within), F.col("__carry")))
-            .drop("__carry"))
+            .drop("__carry", "__at"))
 
 
 def next_row_where(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
@@ -108,12 +119,12 @@ def next_row_where(df: DataFrame, keys: Sequence[str], bucket: str, order: Seque
                      .rowsBetween(Window.unboundedPreceding, -1))
     carried = first.select(*keys, bucket,
                            F.last("__first", ignorenulls=True).over(later_buckets).alias("__carry"))
-    joined = null_safe_join(df, carried, keys + [bucket])
-    later_rows = (Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).desc() for c in order])
+    joined = _with_bucket_values(df, carried, keys, bucket)
+    later_rows = (Window.partitionBy("__at").orderBy(*[F.col(c).desc() for c in order])
                   .rowsBetween(Window.unboundedPreceding, -1))
     return (joined.withColumn(out, F.coalesce(F.last(hit, ignorenulls=True).over(later_rows),
                                               F.col("__carry")))
-            .drop("__carry"))
+            .drop("__carry", "__at"))
 
 
 def prior_max(df: DataFrame, order: str, value: str, out: str,
