@@ -316,7 +316,7 @@ def link(documents: DataFrame) -> DataFrame:
         _verified(close.select("a", "b"), documents, f"{folder}/turn/{turn}").write.parquet(f"{folder}/links/turn={turn}")
         if not complete:
             known = components(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links").select("a", "b"))
-        most, turn = 16 * most, turn + 1
+        most, turn = 256 * most, turn + 1
 
     found = components(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links").select("a", "b").unionByName(copies))
     return (every.join(found, every["doc_id"] == found["node"], "left")
