@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import add_columns, slices, texts_of
 from tidemark.llm.components import components
 from tidemark.llm.joins import sized
-from tidemark.llm.meeting import PACK_COLUMNS, PACK_FIELDS, buckets_for, meetings, packs
+from tidemark.llm.meeting import PACK_COLUMNS, PACK_FIELDS, buckets_for, lists_of_owners, meetings, packs
 from tidemark.llm.shingles import distinct, mix, shingles
 from tidemark.session import run_folder
 
@@ -154,7 +154,7 @@ def _filed(documents: DataFrame) -> DataFrame:
                             notes.append(np.zeros(len(keys[-1]), np.int32))
                     rows.append({"bucket": (len(own) if doc_id is None else doc_id) % buckets, "doc_id": doc_id, "n": len(own), "first": first, "parity": parity(own)})
                 if keys:
-                    rows += packs(*map(np.concatenate, (keys, owners, notes)), buckets)
+                    rows += packs(*map(np.concatenate, (keys, owners, notes)), buckets, by_owners=True)
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
@@ -278,7 +278,7 @@ def link(documents: DataFrame) -> DataFrame:
              by_owners=True).write.parquet(f"{folder}/lists")
     rows = spark.read.parquet(f"{folder}/lists")
     every = rows.where(F.col("key").isNull())
-    (rows.where(F.col("key").isNotNull()).select("key", F.col("owner").alias("doc_id")).distinct()
+    (lists_of_owners(rows.where(F.col("key").isNotNull())).withColumnRenamed("owner", "doc_id")
      .write.parquet(f"{folder}/distinct-lists"))
     lists = spark.read.parquet(f"{folder}/distinct-lists")
     copies = every.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where(F.col("a") != F.col("b"))
