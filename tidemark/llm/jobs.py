@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    byte_bpe, chat_tree, decontaminate, language, near_copies, nearest, repeats, secret_scan, url_filter)
-from tidemark.session import read_table
+    byte_bpe, chat_tree, decontaminate, language, near_copies, nearest, repeats, secret_scan, target_sampling,
+    token_alignment, token_files, url_filter)
+from tidemark.session import read_table, run_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_FILE = "word_bpe_49k.json"
+BYTE_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+
+
+def _vocabulary(name: str) -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -103,3 +112,33 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Place, number and checksum of the token ids of each document, as read
+    back from the files that hold them."""
+    folder = run_folder(spark, "token-files")
+    token_files.write(read_table(spark, root, "documents").select("doc_id", "text"), _vocabulary(WORD_FILE).decode(), folder)
+    return token_files.add_checksums(token_files.read(spark, folder)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how usual
+    the matches are."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    aligned = token_alignment.align(documents, _vocabulary(BYTE_FILE).decode(), _vocabulary(PIECE_FILE))
+    total = lambda column, each: F.aggregate(column, F.lit(0).cast("bigint"), lambda n, x: n + each(x))
+    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
+    listed = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+    digests = aligned.select(
+        "doc_id", total("groups", lambda g: F.size(g["a"])).alias("n_a"), total("groups", lambda g: F.size(g["b"])).alias("n_b"),
+        F.size("groups").cast("bigint").alias("n_groups"), total("links", lambda link: link["times"]).alias("n_links"),
+        F.when(F.size("groups") > 0, F.sha2(listed.cast("binary"), 256)).otherwise("").alias("groups_sha256"), "links")
+    return token_alignment.rate_links(digests).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Weight and score of each document, and the rank of those that are drawn
+    because they resemble the benchmark."""
+    return target_sampling.rank(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
