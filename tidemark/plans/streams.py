@@ -7,6 +7,8 @@ read back once everything available has been processed.  Passing the same
 ``folder`` again resumes from the job's checkpoint: batches already
 committed are not re-read, and a batch interrupted mid-way is re-run and
 rewritten in place, so the final result is the same with or without stops.
+``ended`` tells that no rows will follow; only then are windows included that
+are still open.
 """
 
 from __future__ import annotations
@@ -47,12 +49,11 @@ def _setup(spark: SparkSession, job: str, folder: str | None) -> BatchTables:
 
 
 def _windowed(spark: SparkSession, root: str, table: str, job: str, spec: WindowedCounts,
-              folder: str | None, max_files: int | None) -> DataFrame:
+              folder: str | None, max_files: int | None, ended: bool) -> DataFrame:
     tables = _setup(spark, job, folder)
     stream = WindowedStream(tables, spec)
     run(replay(spark, _path(root, table), max_files=max_files), tables.folder, stream.handle)
-    stream.flush()
-    return stream.result()
+    return stream.result(ended)
 
 
 def _is_view(df: DataFrame) -> DataFrame:
@@ -60,33 +61,33 @@ def _is_view(df: DataFrame) -> DataFrame:
 
 
 def page_views_stream(spark: SparkSession, root: str, folder: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, ended: bool = True) -> DataFrame:
     """Page views per tumbling UTC hour, each hour emitted when it closes."""
     spec = WindowedCounts([], "1 hour", "1 hour", select=_is_view)
-    return _windowed(spark, root, "user_behavior", "page_views_stream", spec, folder, max_files).select(
+    return _windowed(spark, root, "user_behavior", "page_views_stream", spec, folder, max_files, ended).select(
         "window_end", "cnt")
 
 
 def unique_visitors_stream(spark: SparkSession, root: str, folder: str | None = None,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None, ended: bool = True) -> DataFrame:
     """Exact distinct viewing users per tumbling UTC hour."""
     spec = WindowedCounts([], "1 hour", "1 hour", select=_is_view, distinct="user_id")
     return _windowed(spark, root, "user_behavior", "unique_visitors_stream", spec, folder,
-                     max_files).select("window_end", "cnt")
+                     max_files, ended).select("window_end", "cnt")
 
 
 def hot_items_stream(spark: SparkSession, root: str, folder: str | None = None,
-                     max_files: int | None = None, n: int = 5) -> DataFrame:
+                     max_files: int | None = None, n: int = 5, ended: bool = True) -> DataFrame:
     """Top ``n`` viewed items of every sliding hour, ranked once the window closes."""
     spec = WindowedCounts(
         ["item_id"], "1 hour", "5 minutes",
         select=lambda df: _is_view(df).where(F.col("item_id").isNotNull()),
         finish=lambda counts: traffic.ranked(counts, "item_id", n).select("window_end", "rank", "item_id", "cnt"))
-    return _windowed(spark, root, "user_behavior", "hot_items_stream", spec, folder, max_files)
+    return _windowed(spark, root, "user_behavior", "hot_items_stream", spec, folder, max_files, ended)
 
 
 def app_marketing_job(spark: SparkSession, root: str, folder: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, ended: bool = True) -> DataFrame:
     """Marketing events per channel and behavior in one-day windows sliding
     every five seconds, uninstalls excluded."""
     day_us = to_micros("1 day")
@@ -95,11 +96,11 @@ def app_marketing_job(spark: SparkSession, root: str, folder: str | None = None,
         select=counted_market_events,
         finish=lambda c: c.select(from_micros(F.unix_micros(F.col("window_end")) - F.lit(day_us)).alias("window_start"),
                                   "window_end", "channel", "behavior", "cnt"))
-    return _windowed(spark, root, "market_events", "app_marketing_job", spec, folder, max_files)
+    return _windowed(spark, root, "market_events", "app_marketing_job", spec, folder, max_files, ended)
 
 
 def ad_clicks_by_province_stream(spark: SparkSession, root: str, folder: str | None = None,
-                                 max_files: int | None = None, cap: int = 100) -> DataFrame:
+                                 max_files: int | None = None, cap: int = 100, ended: bool = True) -> DataFrame:
     """Clicks passing the daily cap per province in sliding hours; warnings
     go to the job's ``warnings`` table as they occur."""
     tables = _setup(spark, "ad_clicks_by_province_stream", folder)
@@ -112,8 +113,7 @@ def ad_clicks_by_province_stream(spark: SparkSession, root: str, folder: str | N
                           select=lambda df: df.where(F.col("rn") <= cap), prepare=prepare)
     stream = WindowedStream(tables, spec)
     run(replay(spark, _path(root, "ad_clicks"), max_files=max_files), tables.folder, stream.handle)
-    stream.flush()
-    return stream.result().select("window_end", "province", "cnt")
+    return stream.result(ended).select("window_end", "province", "cnt")
 
 
 def ad_blacklist_stream(spark: SparkSession, root: str, folder: str | None = None,
@@ -197,17 +197,6 @@ def login_fail_pairs_stream(spark: SparkSession, root: str, folder: str | None =
     return tables.read("alerts").drop(BATCH)
 
 
-def orders_timed_out_stream(spark: SparkSession, root: str, folder: str | None = None,
-                            max_files: int | None = None) -> DataFrame:
-    """Each on-time create as 'paid' (with its pay) or 'timeout' (with its
-    deadline); timeouts are also written to the job's ``timeouts`` table."""
-    out, tables = _keyed(spark, root, "order_events", "orders_timed_out_stream", ["order_id"],
-                         orders.order_outcomes, folder, max_files, allowance="0",
-                         keep=orders.lifecycle_events)
-    tables.replace("timeouts", out.where(F.col("status") == "timeout"))
-    return out
-
-
 def order_status_stream(spark: SparkSession, root: str, folder: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Four-way order status; 'paid' rows in ``by_status/status=paid``, the

@@ -73,6 +73,10 @@ class BatchTables:
         """Write ``df`` as batch ``batch_id`` of table ``name``, replacing an earlier attempt."""
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{BATCH}={int(batch_id)}")
 
+    def finished(self, name: str, batch_id: int | str) -> bool:
+        """Whether batch ``batch_id`` of table ``name`` has been written completely."""
+        return _exists(self.spark, f"{self.path(name)}/{BATCH}={int(batch_id)}/_SUCCESS")
+
     def replace(self, name: str, df: DataFrame) -> None:
         """Write the unpartitioned table ``name`` anew (used for end-of-input flushes)."""
         df.write.mode("overwrite").parquet(self.path(name))
@@ -143,20 +147,28 @@ def stage(tables: BatchTables, batch: DataFrame, batch_id: int, name: str = "arr
 
 
 def run(source: DataFrame, folder: str, handle: Callable[[DataFrame, int], None],
-        query_name: str | None = None) -> None:
+        query_name: str | None = None, conf: dict[str, str] | None = None) -> None:
     """Process everything available in ``source`` with ``handle(batch, id)``.
 
     The checkpoint lives in ``folder``; calling again with the same folder
     resumes after the last committed batch.  ``availableNow`` drains what has
     landed in bounded micro-batches and stops; a service would use a
-    processing-time trigger instead.
+    processing-time trigger instead.  ``conf`` are settings for this query alone.
     """
     writer = (source.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
               .trigger(availableNow=True))
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start()
+    settings = source.sparkSession.conf
+    before = {key: settings.get(key, None) for key in conf or {}}
+    try:
+        for key, value in (conf or {}).items():
+            settings.set(key, value)
+        query = writer.start()  # takes a copy of the settings
+    finally:
+        for key, value in before.items():
+            settings.unset(key) if value is None else settings.set(key, value)
     query.awaitTermination()
 
 

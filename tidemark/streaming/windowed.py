@@ -12,7 +12,7 @@ after that time.  Each micro-batch
    ``(clock before, clock after]`` -- from the partials of all batches so far.
    No later row can reach a closed window, so each window is emitted once.
 
-When the input ends, :func:`flush` publishes the windows still open.  The
+When the input ends, the windows still open are published.  The
 partial of a batch is bounded by its distinct (window, key) pairs, not by its
 rows, and the change-point form of :func:`range_counts` keeps wide fan-outs
 (a day sliding every five seconds) proportional to input plus output.
@@ -109,7 +109,7 @@ class WindowedStream:
         closed = self.tables.read("partial", upto=batch_id).where(closing).drop(BATCH)
         self.tables.write("emitted", self.spec.finish(self.spec.combine(closed)), batch_id)
 
-    def flush(self) -> None:
+    def _flush(self) -> None:
         """Publish the windows still open once the input has ended."""
         partials = self.tables.read("partial")
         if partials is None:
@@ -120,9 +120,11 @@ class WindowedStream:
             still_open = still_open.where(F.unix_micros(F.col("window_end")) > F.lit(now))
         self.tables.replace("open", self.spec.finish(self.spec.combine(still_open)))
 
-    def result(self) -> DataFrame:
-        """Every emitted window plus those open at the end of the input."""
-        parts = [df for df in (self.tables.read("emitted"), self.tables.read_plain("open")) if df is not None]
+    def result(self, ended: bool) -> DataFrame:
+        """Every window that has closed; if the input has ``ended``, also those still open."""
+        if ended:
+            self._flush()
+        parts = [df for df in (self.tables.read("emitted"), self.tables.read_plain("open") if ended else None) if df is not None]
         emitted = [p.drop(BATCH) if BATCH in p.columns else p for p in parts]
         out = emitted[0]
         for other in emitted[1:]:
