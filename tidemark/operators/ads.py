@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import local_day
-from tidemark.operators.arrival import SEQ_BUCKET, arrival_rank, seq_bucket
+from tidemark.functions.timecols import floor_div, local_day, to_micros
+from tidemark.operators.arrival import SEQ_BUCKET, arrival_rank, next_row_where, seq_bucket
 from tidemark.operators.windows import sliding_counts
 
 WARNING_TEXT = "Click ad over {cap} times today."
@@ -84,3 +84,27 @@ def ad_fraud_daily(clicks: DataFrame, cap: int = 100, offset: str = "+08:00") ->
                  F.count(F.when(F.col("rn") == cap + 1, 1)).alias("warned_pairs"))
             .select("day", "province", "clicks", "passed",
                     (F.col("clicks") - F.col("passed")).alias("dropped"), "warned_pairs"))
+
+
+def credit_purchases(purchases: DataFrame, clicks: DataFrame, within: str = "24 hours") -> DataFrame:
+    """``purchases`` (user_id, ts) with the ``ad_id`` of the user's last click
+    at or before each, if less than ``within`` before; null without one.
+
+    Of clicks at the same time the last to arrive counts.  Both tables are put
+    in one order, from late to early, and searched per user and hour, so one
+    busy user is spread over many tasks.
+    """
+    back = -F.unix_micros("ts")
+    sides = purchases.select("user_id", "ts", F.lit(0).alias("__kind"), back.alias("__back"), F.lit(0).cast("bigint").alias("__arrival")).unionByName(
+        clicks.where("ts IS NOT NULL").select("user_id", "ad_id", F.lit(1).alias("__kind"), back.alias("__back"), (-F.col("seq")).alias("__arrival")),
+        allowMissingColumns=True)
+    rows = next_row_where(sides.withColumn("__hour", floor_div(F.col("__back"), to_micros("1 hour"))), ["user_id"], "__hour",
+                          ["__back", "__kind", "__arrival"], F.col("__kind") == 1, ["ad_id", "__back"], "__click")
+    recent = F.col("__click.__back") - F.col("__back") < to_micros(within)
+    return rows.where("__kind = 0").select("user_id", "ts", F.when(recent, F.col("__click.ad_id")).alias("ad_id"))
+
+
+def purchases_per_ad(credited: DataFrame, offset: str = "+08:00") -> DataFrame:
+    """``day, ad_id, purchases, buyers``; purchases without an ad have a null one."""
+    return credited.groupBy(local_day(F.col("ts"), offset).alias("day"), "ad_id").agg(
+        F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers"))

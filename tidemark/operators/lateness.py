@@ -68,6 +68,15 @@ def url_counts_with_lateness(requests: DataFrame, size="10 minutes", slide="5 se
             .select("window_end", "url", "cnt"))
 
 
+def url_counts_when_fired(requests: DataFrame, size="10 minutes", slide="5 seconds",
+                          lateness="1 minute") -> DataFrame:
+    """``window_end, url, cnt`` as counted when each window fires, before any revision."""
+    slide_us = to_micros(slide)
+    bounded = window_bounds(requests, size, slide, lateness)
+    not_fired = F.greatest(F.col("__lo"), F.col("__fired_to") + slide_us)
+    return range_counts(bounded, ["url"], not_fired, F.col("__last"), slide_us).select("window_end", "url", "cnt")
+
+
 def late_classes(requests: DataFrame, size="10 minutes", slide="5 seconds",
                  lateness="1 minute") -> DataFrame:
     """``seq, ts, url, watermark, class``: on_time, late_accepted, partial or dropped."""

@@ -42,3 +42,11 @@ def marketing_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 def marketing_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     return marketing.marketing_daily_totals(table(spark, root, "market_events"), OFFSET)
+
+
+def ad_attribution_job(spark: SparkSession, root: str, job: str = "ad_attribution_job") -> DataFrame:
+    """Purchases per ad and local day, each credited to the buyer's last click
+    of the past day that passed the cap."""
+    purchases = table(spark, root, "user_behavior").where("behavior = 'buy' AND ts IS NOT NULL")
+    credited = ads.credit_purchases(purchases, cap_ad_clicks(spark, root))
+    return publish(spark, ads.purchases_per_ad(credited, OFFSET), job, "attribution")

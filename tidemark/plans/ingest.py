@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.common import publish, table
 from tidemark.sources import feed, landing
+from tidemark.streaming.engine import BATCH, BatchTables, job_folder
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +60,37 @@ def parsed_feed(spark: SparkSession, root: str, job: str) -> DataFrame:
     publish(spark, checked.where(F.col("reason").isNotNull())
             .select("partition", "offset", "reason", "value"), job, "quarantine")
     return checked.where(F.col("reason").isNull()).drop("reason")
+
+
+def landing_load_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load landed files of all feeds into one typed table each, and report per
+    file how many lines were loaded and rejected.
+
+    The same ``folder`` continues an earlier run: only files that it has not
+    loaded are read.  A load writes its typed rows and rejected lines first and
+    its report last.  Without that the load doesn't count, and the next one
+    takes its number and replaces what it left.
+    """
+    tables = BatchTables(spark, job_folder(spark, "landing_load_job", folder))
+    lines = landing_lines(spark, root).where(landing.feed_of(F.col("file_path")).isin(*landing.LAYOUTS))
+    report, load = tables.read("files"), 0
+    if report is not None:
+        load = report.agg(F.max(BATCH)).first()[0] + 1
+        lines = lines.join(report.select("file_path"), "file_path", "left_anti")
+    if report is None or not lines.isEmpty():
+        parts = []
+        for name in landing.LAYOUTS:
+            parsed, rejects = landing.parse_feed(lines, name)
+            for target, rows in ((name, parsed), (f"rejected_{name}", rejects)):
+                tables.write(target, rows, load)
+                written = spark.read.schema(rows.schema).parquet(f"{tables.path(target)}/{BATCH}={load}")
+                loaded = target == name
+                parts.append(written.select("file_path", F.lit(name).alias("feed"), F.lit(loaded).alias("loaded"),
+                                            F.col("ts") if loaded else F.lit(None).cast("timestamp").alias("ts")))
+        both = parts[0]
+        for part in parts[1:]:
+            both = both.unionByName(part)
+        tables.write("files", both.groupBy("file_path", "feed").agg(
+            F.count("*").alias("lines"), F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("rejected"),
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")), load)
+    return tables.read("files").drop(BATCH)

@@ -9,6 +9,7 @@ order (file, then line) as their ``seq``.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
@@ -90,6 +91,8 @@ def reference_sql() -> dict[str, str]:
     jobs whose result equals a batch job's, and for the whole jobs over
     landed files."""
     texts = {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    # A name in braces stands for that job's statement.
+    texts = {job: re.sub(r"\{([a-z_]+)\}", lambda m: f"({_body(texts[m[1]])})", sql) for job, sql in texts.items()}
     for stream, batch in SAME_RESULT_AS.items():
         texts[stream] = texts[batch]
     for job, (batch, parsers) in OVER_LANDED.items():

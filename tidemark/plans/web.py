@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import lateness, ranking, traffic
 from tidemark.plans.common import publish, table
+from tidemark.session import new_output
 from tidemark.sources.access_log import parse_access_log
+from tidemark.sources.keyed_table import KeyedTable
 
 DELAY, LATENESS = "1 second", "1 minute"
 
@@ -59,5 +61,28 @@ def late_events_hourly(spark: SparkSession, root: str) -> DataFrame:
     return lateness.late_events_hourly(classes).select("window_end", "class", "requests")
 
 
-def url_count_revisions(spark: SparkSession, root: str) -> DataFrame:
-    return lateness.url_count_revisions(requests_with_watermark(spark, root))
+def url_count_revisions(spark: SparkSession, root: str, job: str = "url_count_revisions",
+                        path: str | None = None) -> DataFrame:
+    """Revisions of URL counts by late requests, applied to the stored count
+    table at ``path`` (new; by default among the job's tables)."""
+    requests = requests_with_watermark(spark, root)
+    revisions = publish(spark, lateness.url_count_revisions(requests), job, "revisions")
+    counts = KeyedTable(spark, path or new_output(spark, job, "counts"), ["window_end", "url"], "window_end")
+    counts.create(lateness.url_counts_when_fired(requests))
+    counts.upsert(revisions.groupBy("window_end", "url").agg(F.max("cnt").alias("cnt")))
+    return revisions
+
+
+def hot_pages_backfill_job(spark: SparkSession, root: str, job: str = "hot_pages_backfill_job",
+                           path: str | None = None, n: int = 3) -> DataFrame:
+    """Places of the hot-pages ranking that change once all requests count,
+    however late, with what was published there before.  The stored ranking at
+    ``path`` (new; by default among the job's tables) is corrected."""
+    ranking_table = KeyedTable(spark, path or new_output(spark, job, "ranking"), ["window_end", "rank"], "window_end")
+    ranking_table.create(hot_pages(spark, root, n))
+    published = ranking_table.read().select("window_end", "rank", F.col("url").alias("old_url"), F.col("cnt").alias("old_cnt"))
+    corrected = hot_pages_from(url_view_counts(spark, root), n)
+    same = F.col("url").eqNullSafe(F.col("old_url")) & F.col("cnt").eqNullSafe(F.col("old_cnt"))
+    changes = publish(spark, corrected.join(published, ["window_end", "rank"], "left").where(~same), job, "changes")
+    ranking_table.upsert(changes.select("window_end", "rank", "url", "cnt"))
+    return changes
