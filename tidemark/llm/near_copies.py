@@ -287,6 +287,7 @@ def link(documents: DataFrame) -> DataFrame:
     # Lists whose members lie in different components: at first, each in its own.
     # One member of each component is compared with one of the list's largest.
     known, turn, most = None, 0, 0
+    new_links = lambda: spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links/{turn}")
     while True:
         mixed = _apart(lists, known)
         tried = (mixed.where(F.col("component") != F.col("main")).groupBy("component", "main")
@@ -295,10 +296,10 @@ def link(documents: DataFrame) -> DataFrame:
                  .select(F.col("pair.doc_id").alias("a"), F.col("pair.hub").alias("b")))
         tried.write.parquet(f"{folder}/tried/{turn}")
         tried = spark.read.parquet(f"{folder}/tried/{turn}")
-        _verified(_close(tried, sketches), documents, f"{folder}/turn/{turn}").write.parquet(f"{folder}/links/turn={turn}")
-        links = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links").select("a", "b")
-        known = components(links)
-        similar = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links/turn={turn}").count()
+        _verified(_close(tried, sketches), documents, f"{folder}/turn/{turn}").write.parquet(f"{folder}/links/{turn}")
+        links = new_links()
+        known = components(links, known)
+        similar = links.count()
         turn += 1
         most = max(most, similar)
         # While turns find links, the next one has fewer components to compare.
@@ -313,11 +314,9 @@ def link(documents: DataFrame) -> DataFrame:
         _close_in_lists(_apart(lists, known), sketches, most).write.parquet(f"{folder}/close/{turn}")
         close = spark.read.parquet(f"{folder}/close/{turn}")
         complete = close.where("more").isEmpty()
-        _verified(close.select("a", "b"), documents, f"{folder}/turn/{turn}").write.parquet(f"{folder}/links/turn={turn}")
-        if not complete:
-            known = components(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links").select("a", "b"))
+        _verified(close.select("a", "b"), documents, f"{folder}/turn/{turn}").write.parquet(f"{folder}/links/{turn}")
+        known = components(new_links() if not complete else new_links().unionByName(copies), known)
         most, turn = 256 * most, turn + 1
 
-    found = components(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links").select("a", "b").unionByName(copies))
-    return (every.join(found, every["doc_id"] == found["node"], "left")
+    return (every.join(known, every["doc_id"] == known["node"], "left")
             .select("doc_id", F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
