@@ -14,32 +14,95 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
-from tidemark.llm.batches import add_columns, slices
+from tidemark.llm.batches import add_columns
 from tidemark.llm.ordering import offsets
-from tidemark.llm.words import WordMemory, segments
 
 #: Documents of a row group and of a page.
 GROUP_ROWS = 16_384
 PAGE_ROWS = 1_024
+#: Bytes of text that a task encodes at a time, about.
+PART_BYTES = 1 << 23
+#: Characters of the words that a Python worker remembers before it starts afresh.
+REMEMBERED_CHARS = 1 << 23
 ADDED = "token_ids array<int>, n_tokens bigint, part int, part_start bigint"
 
 
+class WordIds:
+    """The token ids of words, each encoded once and remembered in one array.
+
+    Tokens never reach across a space, so the ids of a text are those of what
+    lies between its spaces.
+    """
+
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
+        self._model = Tokenizer.from_str(vocabulary)
+        self._bar, = self._ids_of(["|"])[0].tolist()
+        self._forget()
+
+    def _ids_of(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in self._model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _forget(self) -> None:
+        self._places: dict[str, int] = {}
+        self._chars = 0
+        self._begins = np.zeros(1, np.int64)  # of each word's ids; then the end of all
+        self._ids = np.empty(0, np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        new = [w for w in words if w not in self._places]
+        # Many words at a time, parted by bars, take half as long as one by one.
+        barred = [w for w in new if "|" in w]
+        plain = [w for w in new if "|" not in w] if barred else new
+        listed = [" | ".join([*plain[i:i + 1000], ""]) for i in range(0, len(plain), 1000)]
+        ids = np.concatenate([np.empty(0, np.int32), *self._ids_of(listed)])
+        is_bar = ids == self._bar
+        singly = self._ids_of(barred)
+        sizes = np.concatenate([np.diff(np.flatnonzero(is_bar), prepend=-1) - 1, np.array([len(i) for i in singly], np.int64)])
+        self._places.update(zip(chain(plain, barred), range(len(self._places), len(self._places) + len(new))))
+        self._chars += sum(map(len, new))
+        self._begins = np.concatenate([self._begins, self._begins[-1] + np.cumsum(sizes)])
+        self._ids = np.concatenate([self._ids, ids[~is_bar], *singly])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where those of each text end."""
+        if self._chars > REMEMBERED_CHARS:
+            self._forget()
+        lists = pc.split_pattern(texts.fill_null(""), " ")
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn(distinct)
+        places = np.fromiter(map(self._places.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        begins = self._begins[places]
+        before = np.cumsum(np.concatenate([[0], self._begins[places + 1] - begins]))
+        ids = self._ids[np.repeat(begins - before[:-1], np.diff(before)) + np.arange(before[-1])]
+        return ids, before[np.cumsum(lists.value_lengths().to_numpy())]
+
+
 @lru_cache(maxsize=2)
-def _memory(vocabulary: str) -> WordMemory[bytes]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
-    from tokenizers import Tokenizer
+def _word_ids(vocabulary: str) -> WordIds:
+    return WordIds(vocabulary)
+
 
-    model = Tokenizer.from_str(vocabulary)
-    return WordMemory(lambda words: [np.array(e.ids, "<i4").tobytes()
-                                     for e in model.encode_batch_fast(words, add_special_tokens=False)])
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with about ``PART_BYTES`` of text at a time, or with one longer text."""
+    for batch in batches:
+        parts = np.cumsum(pc.binary_length(batch.column("text").fill_null("")).to_numpy(), dtype=np.int64) // PART_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), batch.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def write(documents: DataFrame, vocabulary: str, folder: str, end_id: int = 1, encoding: str = "dictionary",
@@ -48,7 +111,7 @@ def write(documents: DataFrame, vocabulary: str, folder: str, end_id: int = 1, e
     and write them to the new folder ``folder``.
 
     ``vocabulary`` is the content of a tokenizers file whose tokens leave out
-    white space or hold it only in front.  Every document ends with ``end_id``;
+    white space.  Every document ends with ``end_id``;
     a null or empty text has no other id.  ``encoding`` is that of the ids:
     ``dictionary``, or ``delta`` for vocabularies too large for one.  Documents
     without doc_id come first; those that share one are ordered by a hash of their text.
@@ -59,16 +122,15 @@ def write(documents: DataFrame, vocabulary: str, folder: str, end_id: int = 1, e
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     added = StructType.fromDDL(ADDED)
     kept = [f for f in documents.schema if f.name not in (*added.names, "text")]
-    end = np.array([end_id], "<i4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, part, done = _memory(shared.value), TaskContext.get().partitionId(), 0
-        for batch in slices(batches):
-            ids = [b"".join([i for own in segments(text or "") for i in memory.look_up(own)] + [end])
-                   for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            new = [lists, pa.array(np.diff(ends)), pa.array(np.full(len(ids), part, np.int32)), pa.array(done + ends[:-1])]
+        words, part, done = _word_ids(shared.value), TaskContext.get().partitionId(), 0
+        for batch in _parts(batches):
+            ids, ends = words.encode(batch.column("text"))
+            ids = np.insert(ids, ends, end_id)
+            ends = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+            new = [lists, pa.array(np.diff(ends)), pa.array(np.full(batch.num_rows, part, np.int32)), pa.array(done + ends[:-1])]
             done += int(ends[-1])
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], *new], names=[*[f.name for f in kept], *added.names])
 
