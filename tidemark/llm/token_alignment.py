@@ -9,13 +9,15 @@ all new words of a batch at once; no group reaches beyond a word.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 from tidemark.llm.batches import add_columns, texts_of
 from tidemark.llm.byte_bpe import byte_characters
 from tidemark.llm.joins import sized
-from tidemark.llm.words import WordMemory, segments
+from tidemark.llm.words import REMEMBERED_CHARS, Runs, segments, totals
 from tidemark.session import run_folder
 
 ADDED = ("groups array<struct<a array<int>, b array<int>>>, "
@@ -48,65 +50,86 @@ def group_of_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray,
     return groups[:n], groups[n:]
 
 
-class Aligned(NamedTuple):
-    """Token ids of a word by both tokenizers, how many tokens each group has,
-    and a number for each two tokens that overlap; all as bytes."""
-    a: bytes
-    b: bytes
-    sizes_a: bytes
-    sizes_b: bytes
-    links: bytes
-
-
 class Aligner:
     """Two vocabularies: a byte-level one of the tokenizers library (a) and one
-    of sentencepiece (b) that puts a space before each text."""
+    of sentencepiece (b) that puts a space before each text.
+
+    Each word is aligned once and remembered: its ids of both kinds, how many of
+    them each group has, and a number for each two tokens that overlap.
+    """
 
     def __init__(self, vocabulary_a: str, model_b: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
         self._a = Tokenizer.from_str(vocabulary_a)
         self._a.encode_special_tokens = True
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
-        self._bytes_a = {i: bytes(byte_of[c] for c in t) for t, i in self._a.get_vocab(with_added_tokens=False).items()}
-        self._bytes_b = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
-                         for i, piece in ((i, self._b.id_to_piece(i)) for i in range(len(self._b)))]
-        if any(re.search(r"\S ", token.decode(errors="replace")) for token in [*self._bytes_a.values(), *self._bytes_b]):
+        known = {i: bytes(byte_of[c] for c in t) for t, i in self._a.get_vocab(with_added_tokens=False).items()}
+        bytes_a = [known.get(i, b"") for i in range(max(known) + 1)]
+        bytes_b = [bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
+                   for i, piece in ((i, self._b.id_to_piece(i)) for i in range(len(self._b)))]
+        if any(re.search(r"\S ", token.decode(errors="replace")) for token in [*bytes_a, *bytes_b]):
             raise ValueError("tokens with a space after a visible character can't be aligned word by word")
-        self.words = WordMemory(self._align)
-
-    def _align(self, words: list[str]) -> list[Aligned | None]:
-        """Each word with a space before it; None where tokens don't spell it."""
-        found: list[Aligned | None] = [None] * len(words)
-        ids_a = [e.ids for e in self._a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        ids_b = self._b.encode(words, num_threads=1)
-        spelt = []
-        for i, (word, a, b) in enumerate(zip(words, ids_a, ids_b)):
-            own = b" " + word.encode()
-            if word and b"".join(map(self._bytes_a.__getitem__, a)) == own == b"".join(map(self._bytes_b.__getitem__, b)):
-                spelt.append(i)
-        if not spelt:
-            return found
-        a = np.array([t for i in spelt for t in ids_a[i]], np.int32)
-        b = np.array([t for i in spelt for t in ids_b[i]], np.int32)
-        ends_a = np.cumsum([len(self._bytes_a[t]) for t in a.tolist()])
-        ends_b = np.cumsum([len(self._bytes_b[t]) for t in b.tolist()])
-        group_a, group_b = group_of_tokens(ends_a, ends_b)
-        sizes_a, sizes_b = np.bincount(group_a).astype(np.int32), np.bincount(group_b).astype(np.int32)
+        self._bytes = [Runs(np.uint8), Runs(np.uint8)]
+        for runs, tokens in zip(self._bytes, (bytes_a, bytes_b)):
+            runs.append(np.frombuffer(b"".join(tokens), np.uint8), np.array(list(map(len, tokens))))
+        self._forget()
+
+    def _forget(self) -> None:
+        self._places: dict[str, int] = {}
+        self._chars = 0
+        self._spelt = np.empty(0, bool)
+        self._found = [Runs(np.int32), Runs(np.int32), Runs(np.int32), Runs(np.int32), Runs(np.int64)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, each with a space before it; those that tokens don't spell get nothing."""
+        new = list(set(words).difference(self._places))
+        if not new:
+            return
+        self._places.update(zip(new, range(len(self._places), len(self._places) + len(new))))
+        self._chars += sum(map(len, new))
+        spaced = [" " + w for w in new]
+        own = np.frombuffer("".join(spaced).encode(), np.uint8)
+        lengths = pc.binary_length(pa.array(spaced)).to_numpy().astype(np.int64)
+        listed = [e.ids for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)], self._b.encode(new, num_threads=1)
+        counts = [np.fromiter(map(len, ids), np.int64, len(new)) for ids in listed]
+        tokens = [np.fromiter(chain.from_iterable(ids), np.int32) for ids in listed]
+        spelt = lengths > 1
+        spelling = [runs.take(ids) for runs, ids in zip(self._bytes, tokens)]
+        sizes = [totals(each, count) for (_, each), count in zip(spelling, counts)]
+        for size in sizes:
+            spelt &= size == lengths
+        for (text, _), size in zip(spelling, sizes):
+            differs = text[np.repeat(spelt, size)] != own[np.repeat(spelt, lengths)]
+            spelt[spelt] = totals(differs, lengths[spelt]) == 0
+        self._spelt = np.concatenate([self._spelt, spelt])
+        (a, ends_a), (b, ends_b) = [(ids[kept], np.cumsum(each[kept])) for ids, (_, each), kept in zip(
+            tokens, spelling, (np.repeat(spelt, count) for count in counts))]
+        group_a, group_b = group_of_tokens(ends_a, ends_b) if len(a) else (a, b)
         # Between two neighbouring ends of either kind, one token of each overlaps.
         ends = np.union1d(ends_a, ends_b)
         links = a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, ends)]
-        edges = np.cumsum([0, *(len(words[i].encode()) + 1 for i in spelt)])
-        last = np.searchsorted(ends_a, edges, side="right")
-        cuts = [last, np.searchsorted(ends_b, edges, side="right"), np.append(group_a, len(sizes_a))[last], np.searchsorted(ends, edges, side="right")]
-        for k, i in enumerate(spelt):
-            (a0, a1), (b0, b1), (g0, g1), (l0, l1) = [(int(c[k]), int(c[k + 1])) for c in cuts]
-            found[i] = Aligned(a[a0:a1].tobytes(), b[b0:b1].tobytes(), sizes_a[g0:g1].tobytes(), sizes_b[g0:g1].tobytes(), links[l0:l1].tobytes())
-        return found
-
-    def align(self, text: str) -> Aligned:
-        """The parts of a whole text; all empty if tokens don't spell it."""
-        words = [found for own in segments(text) for found in self.words.look_up(own)]
-        return Aligned(*(b"",) * 5) if None in words else Aligned(*map(b"".join, zip(*words)))
+        edges = np.cumsum(np.where(spelt, lengths, 0))
+        until = lambda places: np.diff(np.searchsorted(places, edges, side="right"), prepend=0)
+        sizes_a, sizes_b = np.bincount(group_a), np.bincount(group_b)
+        groups = until(ends_a[np.cumsum(sizes_a) - 1])
+        for runs, values, count in zip(self._found, (a, b, sizes_a, sizes_b, links), (until(ends_a), until(ends_b), groups, groups, until(ends))):
+            runs.append(values, count)
+
+    def align(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For all texts one after the other, and with how many belong to each:
+        ids a, ids b, tokens a of each group, tokens b of each group, and links.
+        A text that is empty or that tokens don't spell has none."""
+        if self._chars > REMEMBERED_CHARS:
+            self._forget()
+        words = [[w for own in segments(t or "") for w in own] for t in texts]
+        every = list(chain.from_iterable(words))
+        self._learn(every)
+        places = np.fromiter(map(self._places.__getitem__, every), np.int64, len(every))
+        counts = np.array(list(map(len, words)))
+        spelt = totals(~self._spelt[places], counts) == 0
+        places, counts = places[np.repeat(spelt, counts)], np.where(spelt, counts, 0)
+        return [(values, totals(sizes, counts)) for values, sizes in (runs.take(places) for runs in self._found)]
 
 
 @lru_cache(maxsize=2)
@@ -114,8 +137,8 @@ def _aligner(vocabulary_a: str, model_b: bytes) -> Aligner:
     return Aligner(vocabulary_a, model_b)
 
 
-def _lists(lengths: list[int], values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), values)
+def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
 
 
 def align(documents: DataFrame, vocabulary_a: str, model_b: bytes) -> DataFrame:
@@ -130,14 +153,11 @@ def align(documents: DataFrame, vocabulary_a: str, model_b: bytes) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary_a, model_b))
 
     def compute(batch: pa.RecordBatch) -> Iterator[pa.Array]:
-        aligner = _aligner(*shared.value)
-        a, b, sizes_a, sizes_b, links = zip(*[aligner.align(t or "") for t in texts_of(batch, "text")])
-        flat = lambda parts: np.frombuffer(b"".join(parts), np.int32)
-        groups = pa.StructArray.from_arrays([_lists(flat(sizes_a), pa.array(flat(a))), _lists(flat(sizes_b), pa.array(flat(b)))], names=["a", "b"])
-        yield _lists([len(s) // 4 for s in sizes_a], groups)
-        pairs, times = zip(*[np.unique(np.frombuffer(own, np.int64), return_counts=True) for own in links])
+        (a, _), (b, _), (sizes_a, n_groups), (sizes_b, _), (links, n_links) = _aligner(*shared.value).align(texts_of(batch, "text"))
+        yield _lists(n_groups, pa.StructArray.from_arrays([_lists(sizes_a, pa.array(a)), _lists(sizes_b, pa.array(b))], names=["a", "b"]))
+        pairs, times = zip(*[np.unique(own, return_counts=True) for own in np.split(links, np.cumsum(n_links)[:-1])])
         pair = np.concatenate(pairs)
-        yield _lists([len(p) for p in pairs], pa.StructArray.from_arrays(
+        yield _lists(np.array([len(p) for p in pairs]), pa.StructArray.from_arrays(
             [pa.array((pair >> 32).astype(np.int32)), pa.array(pair.astype(np.int32)), pa.array(np.concatenate(times).astype(np.int32))],
             names=["a", "b", "times"]))
 

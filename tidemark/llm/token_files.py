@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.batches import add_columns
 from tidemark.llm.ordering import offsets
+from tidemark.llm.words import Runs, totals
 
 #: Documents of a row group and of a page.
 GROUP_ROWS = 16_384
@@ -57,8 +58,7 @@ class WordIds:
     def _forget(self) -> None:
         self._places: dict[str, int] = {}
         self._chars = 0
-        self._begins = np.zeros(1, np.int64)  # of each word's ids; then the end of all
-        self._ids = np.empty(0, np.int32)
+        self._ids = Runs(np.int32)
 
     def _learn(self, words: list[str]) -> None:
         new = [w for w in words if w not in self._places]
@@ -72,8 +72,7 @@ class WordIds:
         sizes = np.concatenate([np.diff(np.flatnonzero(is_bar), prepend=-1) - 1, np.array([len(i) for i in singly], np.int64)])
         self._places.update(zip(chain(plain, barred), range(len(self._places), len(self._places) + len(new))))
         self._chars += sum(map(len, new))
-        self._begins = np.concatenate([self._begins, self._begins[-1] + np.cumsum(sizes)])
-        self._ids = np.concatenate([self._ids, ids[~is_bar], *singly])
+        self._ids.append(np.concatenate([ids[~is_bar], *singly]), sizes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text end."""
@@ -84,10 +83,8 @@ class WordIds:
         distinct = words.dictionary.to_pylist()
         self._learn(distinct)
         places = np.fromiter(map(self._places.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        begins = self._begins[places]
-        before = np.cumsum(np.concatenate([[0], self._begins[places + 1] - begins]))
-        ids = self._ids[np.repeat(begins - before[:-1], np.diff(before)) + np.arange(before[-1])]
-        return ids, before[np.cumsum(lists.value_lengths().to_numpy())]
+        ids, sizes = self._ids.take(places)
+        return ids, np.cumsum(totals(sizes, lists.value_lengths().to_numpy()))
 
 
 @lru_cache(maxsize=2)

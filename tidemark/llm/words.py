@@ -8,10 +8,9 @@ between visible characters; and most parts have been seen before.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from typing import Generic, TypeVar
+from collections.abc import Iterator
 
-Found = TypeVar("Found")
+import numpy as np
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _OTHER_SPACE = re.compile(r" \s|\s |\A | \Z")
@@ -35,20 +34,25 @@ def segments(text: str) -> Iterator[list[str]]:
         start = cut.end()
 
 
-class WordMemory(Generic[Found]):
-    """What ``compute`` gives for each of some distinct words, remembered."""
+class Runs:
+    """Many short arrays kept in one and taken by number."""
 
-    def __init__(self, compute: Callable[[list[str]], list[Found]]):
-        self._compute = compute
-        self._known: dict[str, Found] = {}
-        self._chars = 0
+    def __init__(self, kind: type):
+        self.values = np.empty(0, kind)
+        self._begins = np.zeros(1, np.int64)
 
-    def look_up(self, words: list[str]) -> list[Found]:
-        if self._chars > REMEMBERED_CHARS:
-            self._known.clear()
-            self._chars = 0
-        new = list(set(words).difference(self._known))
-        if new:
-            self._known.update(zip(new, self._compute(new)))
-            self._chars += sum(map(len, new))
-        return [self._known[w] for w in words]
+    def append(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.values = np.concatenate([self.values, values.astype(self.values.dtype, copy=False)])
+        self._begins = np.concatenate([self._begins, self._begins[-1] + np.cumsum(sizes, dtype=np.int64)])
+
+    def take(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arrays at some places, one after the other, and their sizes."""
+        begins = self._begins[places]
+        sizes = self._begins[places + 1] - begins
+        return self.values[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], sizes
+
+
+def totals(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of each run of values, given how many belong to each."""
+    sums, ends = np.concatenate([[0], np.cumsum(values, dtype=np.int64)]), np.cumsum(sizes, dtype=np.int64)
+    return sums[ends] - sums[ends - sizes]
