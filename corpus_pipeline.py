@@ -27,8 +27,10 @@ def _without(spark: SparkSession, documents: DataFrame, ids: DataFrame, name: st
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those whose language is in doubt."""
-    found = language.identify(docs, language.learn(docs))
-    return found.where("confident").select(*docs.columns)
+    # The other columns travel as one, so none is lost to a verdict of its name.
+    rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+    found = language.identify(rows, language.learn(docs)).where("confident")
+    return found.select(*["text" if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +40,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    hits = decontaminate.find_hits(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a passage of ten words or more of a benchmark
+    item.  Shorter items occur in ordinary text and drop nothing."""
+    items = read_table(spark, sf_dir, "benchmark").where(F.size(decontaminate.words(F.col("text"))) >= decontaminate.SPAN)
+    hits = decontaminate.find_hits(docs, items)
     return _without(spark, docs, hits.where("contaminated"), "contaminated-dropped")
 
 
