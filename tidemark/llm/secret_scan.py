@@ -2,9 +2,9 @@
 
 Three patterns find strings that are assigned to a secret's name, access key
 ids and long hexadecimal strings.  Further candidates are reported only when
-their structure confirms them: encoded data must decode to a key encoding
-whose nested lengths add up, and a signed token must have a header that names
-its algorithm.
+their structure confirms them: encoded data must decode to the fields of a
+private key, with nested lengths that add up, and a signed token must have a
+header that names its algorithm.  Public keys and certificates are no secrets.
 """
 
 from __future__ import annotations
@@ -29,11 +29,17 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _LONG_HEX = re.compile(r"[0-9a-fA-F]{24}")
-_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# Line ends may be written as "\n", as in JSON.  Encrypted keys have a few header lines.
+_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:\s*[A-Za-z-]{1,40}: [^\n]{0,200}\n){0,8}+)"
+                  r"((?:[A-Za-z0-9+/=\s]|\\[rn])++)-----END \1-----")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 # The header of a signed token is a JSON object, and an encoded "{" begins so.
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
+# Tags of an encoded key's fields, and how the names of ciphers with a password begin.
+_INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
+_PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+
 Span = tuple[str, int, int]
 
 
@@ -41,53 +47,55 @@ def _decoded(text: str) -> bytes:
     """The bytes that base64 text (either alphabet) or hexadecimal text stands for."""
     if len(text) % 2 == 0 and re.fullmatch(r"[0-9a-fA-F]+", text):
         return bytes.fromhex(text)
-    body = re.sub(r"\s+", "", text).rstrip("=").replace("-", "+").replace("_", "/")
+    body = re.sub(r"\s+|\\[rn]", "", text).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except (binascii.Error, ValueError):
         return b""
 
 
-def _is_nested(data: bytes) -> bool:
-    """Whether ``data`` is one tagged sequence, as keys are stored: its length
-    spans all bytes, and the lengths of its parts add up to it."""
-    def element(at: int) -> tuple[int, int] | None:
-        if at + 2 > len(data):
-            return None
-        size, body = data[at + 1], at + 2
-        if size & 0x80:
-            width = size & 0x7F
-            if not 1 <= width <= 4 or body + width > len(data):
-                return None
-            size, body = int.from_bytes(data[body:body + width]), body + width
-        return (body, body + size) if body + size <= len(data) else None
-
-    whole = element(0) if data[:1] == b"\x30" else None
-    if whole is None or whole[1] != len(data):
-        return False
-    at, parts = whole[0], 0
-    while at < len(data):
-        part = element(at)
-        if part is None:
-            return False
-        at, parts = part[1], parts + 1
-    return parts >= 2
-
-
-def _is_ssh_key(data: bytes) -> bool:
+def _parts(data: bytes) -> list[tuple[int, bytes]]:
+    """Tag and content of each part of a tagged sequence, as keys are stored.
+    Empty unless its length spans all bytes and those of its parts add up to it."""
+    def elements(data: bytes) -> list[tuple[int, bytes]]:
+        found, at = [], 0
+        while at < len(data):
+            size, body = (data[at + 1], at + 2) if at + 1 < len(data) else (0x80, at)
+            if size & 0x80:
+                width = size & 0x7F
+                if not 1 <= width <= 4 or body + width > len(data):
+                    return []
+                size, body = int.from_bytes(data[body:body + width]), body + width
+            if body + size > len(data):
+                return []
+            found.append((data[at], data[body:body + size]))
+            at = body + size
+        return found
+
+    whole = elements(data) if data[:1] == b"\x30" else []
+    return elements(whole[0][1]) if len(whole) == 1 else []
+
+
+def _is_private_key(data: bytes) -> bool:
+    """Whether ``data`` has the fields of a private key.  Public keys and
+    certificates are encoded alike, but have other fields."""
     if data.startswith(b"openssh-key-v1\0"):
         return True
-    at = 0  # a public key is a list of fields, each after its length
-    fields = []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at:at + 4])
-        fields.append(data[at + 4:at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+    parts = _parts(data)
+    tags, values = bytes(tag for tag, _ in parts), [value for _, value in parts]
+    if len(parts) >= 2 and tags[0] == _INTEGER and values[0] in (b"\0", b"\1"):
+        return (len(parts) >= 6 and set(tags[:6]) == {_INTEGER}          # version and numbers
+                or tags[1:3] == bytes([_SEQUENCE, _OCTETS])               # version, algorithm, key
+                or tags[1] == _OCTETS and 20 <= len(values[1]) <= 66)     # version, number on a curve
+    if tags == bytes([_SEQUENCE, _OCTETS]):                               # cipher, encrypted key
+        return values[0][2:].startswith(_PASSWORD_CIPHERS)
+    return False
 
 
-def _is_key(data: bytes) -> bool:
-    return _is_nested(data) or _is_ssh_key(data)
+def _is_private_pem(headers: str, body: str) -> bool:
+    """An encrypted body has no fields to see, but headers that name its cipher."""
+    data = _decoded(body)
+    return _is_private_key(data) or "ENCRYPTED" in headers and "DEK-Info:" in headers and len(data) >= 16
 
 
 def _is_token_header(text: str) -> bool:
@@ -109,12 +117,12 @@ def find(text: str | None) -> list[Span]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     if "-----BEGIN " in text:
-        spans += [("pem", *m.span()) for m in _PEM.finditer(text) if _is_key(_decoded(m[2]))]
+        spans += [("pem", *m.span()) for m in _PEM.finditer(text) if _is_private_pem(m[2], m[3])]
     # Everything below is longer than any string between two spaces of prose.
     if max(map(len, text.split()), default=0) >= 20:
         if _LONG_HEX.search(text):
             spans += [("hex", *m.span()) for m in _HEX.finditer(text) if len(m[0]) >= 24]
-        spans += [("key", *m.span()) for m in _ENCODED.finditer(text) if _is_key(_decoded(m[0]))]
+        spans += [("key", *m.span()) for m in _ENCODED.finditer(text) if _is_private_key(_decoded(m[0]))]
         spans += [("token", *m.span()) for m in _TOKEN.finditer(text) if _is_token_header(m[1])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
