@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from tidemark.llm.batches import slices
@@ -28,6 +29,8 @@ COLUMNS = ("warc_type string, record_id string, refers_to string, target_uri str
 # end of the page; then any other tag.
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)|<[/!?]?([a-z][a-z0-9]*)[^>]*(?:>|\Z)",
                      re.IGNORECASE | re.DOTALL)
+# The line before a chunk: its size, and what extends it.
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 #: Tags that do not end a line of text.
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
                     "sub sup time tt u var wbr".split())
@@ -45,27 +48,71 @@ def digest(data: bytes) -> str:
 
 
 def split_response(block: bytes) -> tuple[list[tuple[str, str]], str, bytes]:
-    """Header fields, status line and payload of an HTTP message.  A block
-    without a status line is all payload."""
+    """Header fields, status line and payload of an HTTP message, the payload
+    without the chunks it was sent in.  A block without a status line is all payload."""
     if not block.startswith(b"HTTP/"):
         return [], "", block
     head, _, payload = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     fields = [(k.strip(), v.strip()) for k, _, v in (line.partition(":") for line in lines) if k.strip()]
+    if any(k.lower() == "transfer-encoding" and "chunked" in v.lower() for k, v in fields):
+        payload = joined_chunks(payload)
     return fields, status, payload
 
 
+def joined_chunks(payload: bytes) -> bytes:
+    """A chunked payload in one piece; as it is if it has no chunks, since some
+    crawlers join them but keep the header.  A cut off payload ends where it was cut."""
+    parts, at = [], 0
+    while at < len(payload):
+        size = _CHUNK_SIZE.match(payload, at)
+        if size is None:
+            return payload
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(payload[size.end():size.end() + length])
+        at = size.end() + length + 2  # a line end follows
+    return b"".join(parts)
+
+
+def unpacked(payload: bytes, codings: str) -> bytes | None:
+    """A payload without its content codings, the last of which was applied last.
+    None if one is unknown or the data are broken; cut off data give what they hold."""
+    for coding in reversed([c.strip().lower() for c in codings.split(",")]):
+        try:
+            if coding in ("gzip", "x-gzip"):
+                parts = []
+                while payload[:2] == b"\x1f\x8b":  # members follow each other
+                    member = zlib.decompressobj(wbits=31)
+                    parts.append(member.decompress(payload))
+                    payload = member.unused_data
+                if not parts:
+                    return None
+                payload = b"".join(parts)
+            elif coding == "deflate":  # with a header, as it should be, or without
+                try:
+                    payload = zlib.decompressobj().decompress(payload)
+                except zlib.error:
+                    payload = zlib.decompressobj(wbits=-15).decompress(payload)
+            elif coding == "zstd":
+                payload = zstandard.ZstdDecompressor().decompressobj().decompress(payload)
+            elif coding not in ("", "identity"):
+                return None
+        except (zlib.error, zstandard.ZstdError):
+            return None
+    return payload
+
+
 def _text_of(payload: bytes, fields: dict[str, str]) -> str | None:
-    """Plain text of a payload; None if it is not text."""
+    """Plain text of a payload; None if it is not text or cannot be unpacked."""
     kind, _, rest = fields.get("content-type", "text/html").partition(";")
     kind = kind.strip().lower()
     if not kind.startswith("text/") and kind != "application/xhtml+xml":
         return None
-    if fields.get("content-encoding", "").lower() == "gzip":
-        try:
-            payload = zlib.decompress(payload, wbits=31)
-        except zlib.error:
-            return None
+    payload = unpacked(payload, fields.get("content-encoding", ""))
+    if payload is None:
+        return None
     charset = re.search(r"charset\s*=\s*[\"']?([\w.:-]+)", rest, re.IGNORECASE)
     try:
         text = payload.decode(charset[1] if charset else "utf-8", errors="replace")
@@ -107,7 +154,7 @@ def derive(responses: DataFrame) -> DataFrame:
 
     ``header`` and ``block``, followed by two line ends, are the record as an
     archive file holds it.  ``payload_digest`` is that of the source's
-    payload.  Record ids follow from the source's, so a second run, or a task
+    payload, chunks joined.  Record ids follow from the source's, so a second run, or a task
     that runs again, gives the same records.  A null block counts as empty; a
     null address or date is left out of the header.  Rows repeated in the
     input are repeated in the output.
