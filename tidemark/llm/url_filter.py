@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
-#: Decided URLs that the trees are fitted on: the bound of what is learned
-#: from.  The statistics of suffixes cover all decided URLs.
-TRAINING_ROWS = 20_000
+#: Different decided URLs that the trees are fitted on, about: the bound of what
+#: is learned from.  The statistics of suffixes cover all decided URLs.
+TRAINING_URLS = 20_000
+#: Parts of the decided URLs; a URL is learned from with the statistics of the others.
+FOLDS = 5
 #: Decided URLs that the overall share counts as, in the share of a suffix.
 PRIOR_ROWS = 20
 
@@ -81,30 +83,47 @@ def judge(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFram
     section = F.get(F.split("path", "/"), F.lit(1))
     looks = ruled.select("*", by_rule.alias("_given"), F.struct(
         *[c.alias(n) for n, c in _features(text, F.col("host"), F.col("path")).items()]).alias("_looks"),
-        suffix.alias("_suffix"), F.coalesce(section, F.lit("")).alias("_section"))
+        suffix.alias("_suffix"), F.coalesce(section, F.lit("")).alias("_section"),
+        F.xxhash64(text).alias("_hash"))
 
     blocked = F.count_if(F.col("_given") == BLOCK)
     decided = looks.where(F.col("_given").isNotNull())
-    total = decided.agg(F.count("*").alias("n"), blocked.alias("blocked")).first()
+    total = decided.agg(F.count("*").alias("n"), blocked.alias("blocked"),
+                        F.approx_count_distinct("_hash").alias("urls")).first()
     if total["blocked"] in (0, total["n"]):
         only = BLOCK if total["n"] and total["blocked"] else ALLOW
         return ruled.withColumn("verdict", F.coalesce(by_rule, F.lit(only)))
 
     share = total["blocked"] / total["n"]
+    fold = F.pmod("_hash", F.lit(FOLDS)).cast("int")
+    in_fold = lambda condition: F.array(*[F.count_if(condition & (fold == i)) for i in range(FOLDS)])
     for key in ("_suffix", "_section"):
-        known = decided.groupBy(key).agg(((blocked + PRIOR_ROWS * share) / (F.count("*") + PRIOR_ROWS)).alias(f"{key}_share"))
+        known = decided.groupBy(key).agg(F.struct(
+            F.count("*").alias("n"), blocked.alias("blocked"), in_fold(F.lit(True)).alias("fold_n"),
+            in_fold(F.col("_given") == BLOCK).alias("fold_blocked")).alias(f"{key}_counts"))
         looks = looks.join(known, key, "left")
-    shares = [F.coalesce(F.col(f"{k}_share"), F.lit(share)).alias(f"{k}_share") for k in ("_suffix", "_section")]
-    names = list(_features(text, F.col("host"), F.col("path")))
-    rows = looks.select(*ruled.columns, "_given", *[F.col(f"_looks.{n}").alias(f"_{n}") for n in names], *shares)
-    vectors = VectorAssembler(inputCols=[f"_{n}" for n in names] + ["_suffix_share", "_section_share"],
-                              outputCol="_vector").transform(rows)
-
-    drawn = F.pmod(F.xxhash64(url), F.lit(1_000_003)) < min(1.0, TRAINING_ROWS / total["n"]) * 1_000_003
-    training = (vectors.where(F.col("_given").isNotNull() & drawn)
-                .select("_vector", (F.col("_given") == BLOCK).cast("double").alias("_label")))
-    trees = GBTClassifier(featuresCol="_vector", labelCol="_label", predictionCol="_blocked",
+
+    def blocked_share(key: str) -> Column:
+        """Share of blocked URLs among those with the same ``key``; for a decided
+        URL without its own fold, or the trees would learn the rules back."""
+        counts = F.col(f"{key}_counts")
+        others = lambda n: F.coalesce(counts[n] - F.when(F.col("_given").isNotNull(), counts[f"fold_{n}"][fold]).otherwise(0), F.lit(0))
+        return ((others("blocked") + PRIOR_ROWS * share) / (others("n") + PRIOR_ROWS)).alias(f"{key}_share")
+
+    looked = list(_features(text, F.col("host"), F.col("path")))
+    names = [f"_{n}" for n in looked] + ["_suffix_share", "_section_share"]
+    rows = looks.select(*ruled.columns, "_given", "_hash", *[F.col(f"_looks.{n}").alias(f"_{n}") for n in looked],
+                        blocked_share("_suffix"), blocked_share("_section"))
+
+    # Drawn by URL and not by row, so that a URL that fills the table is one
+    # weighted row, and few different ones are all drawn.
+    drawn = F.pmod("_hash", F.lit(1_000_003)) < min(1.0, TRAINING_URLS / total["urls"]) * 1_000_003
+    training = (rows.where(F.col("_given").isNotNull() & drawn)
+                .groupBy("_hash", *names, (F.col("_given") == BLOCK).cast("double").alias("_label"))
+                .agg(F.count("*").cast("double").alias("_weight")))
+    vectors = VectorAssembler(inputCols=names, outputCol="_vector")
+    trees = GBTClassifier(featuresCol="_vector", labelCol="_label", weightCol="_weight", predictionCol="_blocked",
                           maxIter=10, maxDepth=4, seed=7).setRawPredictionCol("_raw").setProbabilityCol("_probability")
     learned = F.when(F.col("_blocked") > 0.5, BLOCK).otherwise(ALLOW)
-    return trees.fit(training).transform(vectors).select(
+    return trees.fit(vectors.transform(training)).transform(vectors.transform(rows)).select(
         *ruled.columns, F.coalesce("_given", learned).alias("verdict"))
