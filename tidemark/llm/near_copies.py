@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import add_columns, slices, texts_of
+from tidemark.llm.batches import add_columns, slices, small_batches, texts_of
 from tidemark.llm.components import components
 from tidemark.llm.joins import sized
 from tidemark.llm.meeting import PACK_COLUMNS, PACK_FIELDS, buckets_for, lists_of_owners, meetings, packs
@@ -42,7 +42,7 @@ BLOCK = 512
 #: Largest size at which subsets are considered for small sets.
 MOST_SMALL = 16
 
-#: Documents whose entries a task packs together.
+#: Documents whose entries a task packs together, at most; long ones are fewer in a batch.
 PACK_DOCUMENTS = 2048
 
 
@@ -273,6 +273,11 @@ def link(documents: DataFrame) -> DataFrame:
     with nothing.  Rows that share a doc_id are returned each, in one
     component; a row without doc_id has no component.
     """
+    with small_batches(documents.sparkSession):
+        return _linked(documents)
+
+
+def _linked(documents: DataFrame) -> DataFrame:
     spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "near-copies")
     meetings(_filed(documents), {"doc_id": "bigint", "n": "int", "first": "bigint", "parity": "binary"},
              by_owners=True).write.parquet(f"{folder}/lists")
