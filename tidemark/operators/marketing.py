@@ -35,3 +35,16 @@ def marketing_daily_totals(events: DataFrame, offset: str = "+08:00") -> DataFra
     rows = counted_market_events(events, exclude=None)
     return (rows.groupBy(local_day(F.col("ts"), offset).alias("day"), "channel", "behavior")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")))
+
+
+def install_retention(events: DataFrame) -> DataFrame:
+    """Per channel of a user's first install: users who installed, and how many
+    still have the app, as their last install or removal tells."""
+    place = F.struct("ts", "seq")
+    installed = F.col("behavior") == "install"
+    users = (events.where(F.col("behavior").isin("install", "uninstall") & F.col("ts").isNotNull())
+             .groupBy("user_id").agg(F.min_by("channel", F.when(installed, place)).alias("channel"),
+                                     F.max_by("behavior", place).alias("last"), F.count_if(installed).alias("installs"))
+             .where("installs > 0"))
+    return (users.groupBy("channel").agg(F.count("*").alias("installers"), F.count_if(F.col("last") == "install").alias("retained"))
+            .withColumn("retention", F.col("retained") / F.col("installers")))

@@ -7,10 +7,11 @@ landed logs are; cleaning them would change the counts the jobs publish.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import local_day, to_micros, tumbling_end
+from tidemark.functions.timecols import floor_div, local_day, to_micros, tumbling_end
+from tidemark.operators.arrival import previous_row, running_sum
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import sliding_counts
 
@@ -107,3 +108,61 @@ def url_view_counts(requests: DataFrame, size="10 minutes", slide="5 seconds",
     """Requests of one exact method per URL and sliding window: ``window_end, url, cnt``."""
     rows = requests.where(F.col("method") == method)
     return sliding_counts(rows, "ts", ["url"], size, slide).select("window_end", "url", "cnt")
+
+
+def visitor_retention(behavior: DataFrame, offset: str = "+08:00") -> DataFrame:
+    """Per cohort (the local day its users were first seen on) and number of days
+    later: how many of its users came back, and their share.
+
+    A user is gathered with the days of their visits, not with their events.
+    """
+    days = F.collect_set(local_day(F.col("ts"), offset))
+    seen = (behavior.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+            .groupBy("user_id").agg(days.alias("days")).withColumn("cohort", F.array_min("days")))
+    counts = (seen.select("cohort", F.explode("days").alias("day"))
+              .groupBy("cohort", F.date_diff("day", "cohort").alias("days_later")).agg(F.count("*").alias("users")))
+    size = F.max(F.when(F.col("days_later") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("users") / size)
+
+
+def purchase_funnel(behavior: DataFrame, offset: str = "+08:00") -> DataFrame:
+    """Per local day: users who viewed, filled a cart after a view, and bought after such a cart.
+
+    A user bought if a cart lies between their first view and their last
+    purchase, so no user's events have to be sorted.
+    """
+    at = F.struct("ts", "seq")
+    of = lambda kind: F.when(F.col("behavior") == kind, at)
+    events = (behavior.where(F.col("behavior").isin("pv", "cart", "buy") & F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+              .select(local_day(F.col("ts"), offset).alias("day"), "user_id", "behavior", "ts", "seq"))
+    visits = (events.groupBy("day", "user_id")
+              .agg(F.min(of("pv")).alias("view"), F.max(of("cart")).alias("last_cart"), F.max(of("buy")).alias("last_buy"))
+              .where(F.col("view").isNotNull()))
+    carts = events.where("behavior = 'cart'").select(F.col("day").alias("cart_day"), F.col("user_id").alias("cart_user"), at.alias("cart"))
+    bought = visits.where(F.col("last_buy") > F.col("view")).join(
+        carts, (F.col("day") == F.col("cart_day")) & (F.col("user_id") == F.col("cart_user"))
+        & (F.col("cart") > F.col("view")) & (F.col("cart") < F.col("last_buy")), "left_semi")
+    stages = (visits.groupBy("day").agg(F.count("*").alias("viewed"), F.count_if(F.col("last_cart") > F.col("view")).alias("carted"))
+              .join(bought.groupBy("day").agg(F.count("*").alias("bought")), "day", "left"))
+    return stages.select("day", "viewed", "carted", F.coalesce("bought", F.lit(0)).alias("bought"))
+
+
+def visits(requests: DataFrame, idle="30 minutes", time_bucket="1 hour") -> DataFrame:
+    """Requests (seq, ts, ip, user_id, url) split into visits at pauses of ``idle``
+    or more: visitor, start_ts, end_ts, requests, pages (different URLs), entry_url and exit_url.
+
+    A visitor is a user, or an address where none is logged in.
+    """
+    visitor = F.when(F.col("user_id") == "-", F.col("ip")).otherwise(F.col("user_id"))
+    order = ["ts", "seq"]
+    rows = requests.select("seq", "ts", "url", visitor.alias("visitor"),
+                           floor_div(F.unix_micros("ts"), to_micros(time_bucket)).alias("__b"))
+    rows = previous_row(rows, ["visitor"], "__b", order, ["ts"], "__before")
+    goes_on = F.unix_micros("ts") - F.unix_micros("__before.ts") < to_micros(idle)
+    opens = F.when(goes_on, 0).otherwise(1)
+    numbered = running_sum(rows, ["visitor"], "__b", order, opens, "__visit")
+    place = F.struct(*order)
+    return (numbered.groupBy("visitor", "__visit")
+            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("requests"),
+                 F.count_distinct("url").alias("pages"), F.min_by("url", place).alias("entry_url"),
+                 F.max_by("url", place).alias("exit_url")).drop("__visit"))

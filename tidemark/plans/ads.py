@@ -50,3 +50,7 @@ def ad_attribution_job(spark: SparkSession, root: str, job: str = "ad_attributio
     purchases = table(spark, root, "user_behavior").where("behavior = 'buy' AND ts IS NOT NULL")
     credited = ads.credit_purchases(purchases, cap_ad_clicks(spark, root))
     return publish(spark, ads.purchases_per_ad(credited, OFFSET), job, "attribution")
+
+
+def install_retention(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.install_retention(table(spark, root, "market_events"))

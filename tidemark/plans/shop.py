@@ -92,3 +92,11 @@ def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_active_buyers(spark: SparkSession, root: str) -> DataFrame:
     return traffic.daily_active_buyers(behavior(spark, root)).select("day", "purchases", "buyers", "items")
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.visitor_retention(behavior(spark, root))
+
+
+def purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.purchase_funnel(behavior(spark, root))

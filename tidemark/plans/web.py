@@ -86,3 +86,8 @@ def hot_pages_backfill_job(spark: SparkSession, root: str, job: str = "hot_pages
     changes = publish(spark, corrected.join(published, ["window_end", "rank"], "left").where(~same), job, "changes")
     ranking_table.upsert(changes.select("window_end", "rank", "url", "cnt"))
     return changes
+
+
+def web_visits_job(spark: SparkSession, root: str, job: str = "web_visits_job") -> DataFrame:
+    """Where each visit to the site began and ended; lines that do not parse are quarantined."""
+    return publish(spark, traffic.visits(ingest_access_log(spark, root, job)), job, "visits")
