@@ -12,19 +12,26 @@ from pyspark.sql.types import StructType
 
 #: Rows that Python turns into objects at a time.
 SLICE_ROWS = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Like ``small_batches``, for results that are computed later: the setting
+    stays for the session, unless the session has one of its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(size))
 
 
 @contextmanager
 def small_batches(spark: SparkSession, size: int = 8 << 20) -> Iterator[None]:
     """Within this block, Spark hands Python at most about ``size`` bytes at a
     time, however long the rows are; by default it is eight times that."""
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(size))
+    before = spark.conf.get(_BATCH_BYTES, None)
+    spark.conf.set(_BATCH_BYTES, str(size))
     try:
         yield
     finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+        spark.conf.unset(_BATCH_BYTES) if before is None else spark.conf.set(_BATCH_BYTES, before)
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
