@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import byte_bpe, decontaminate, language, near_copies, secret_scan
+from tidemark.llm.batches import keep_batches_small
 from tidemark.llm.jobs import RANK_FILE
 from tidemark.llm.joins import sized
 from tidemark.session import read_table, run_folder
@@ -27,6 +28,7 @@ def _without(spark: SparkSession, documents: DataFrame, ids: DataFrame, name: st
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those whose language is in doubt."""
+    keep_batches_small(spark)
     # The other columns travel as one, so none is lost to a verdict of its name.
     rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
     found = language.identify(rows, language.learn(docs)).where("confident")
@@ -49,12 +51,14 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind; every document stays."""
+    keep_batches_small(spark)
     masked = secret_scan.mask(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document."""
+    keep_batches_small(spark)
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     return byte_bpe.encode(docs, ranks).select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
 
