@@ -13,22 +13,22 @@ are still open.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from tidemark.functions.timecols import first_window_end, from_micros, last_window_end, to_micros
 from tidemark.operators import lateness, logins, orders, reconcile, traffic
-from tidemark.operators.arrival import prior_max
 from tidemark.operators.marketing import counted_market_events
 from tidemark.sources import feed
 from tidemark.sources.access_log import parse_access_log
 from tidemark.sources.sinks import route_outputs
 from tidemark.streaming.capping import ClickCap
+from tidemark.streaming.clocked import END, INPUT_ENDS_MS, ClockedStream, follow
 from tidemark.streaming.engine import BATCH, BatchTables, Clock, job_folder, replay, run, stage
-from tidemark.streaming.keyed import KeyedResults, LastEvent
 from tidemark.streaming.live import LiveRanking
+from tidemark.streaming.timers import EarliestRows, LastFailure
 from tidemark.streaming.windowed import WindowedCounts, WindowedStream
 
 # Message-queue frames as the Kafka source delivers them.
@@ -129,53 +129,18 @@ def ad_blacklist_stream(spark: SparkSession, root: str, folder: str | None = Non
     return capping.warnings()
 
 
-def _on_time(tables: BatchTables, rows: DataFrame, batch_id: int, allowance: str | None) -> DataFrame:
-    """Rows with a time that is not late: ``ts`` not earlier than the
-    greatest earlier ``ts`` (this batch or carried) minus ``allowance``."""
-    clock = Clock(tables)
-    carried = clock.before(batch_id)
-    clock.advance(batch_id, rows)
-    rows = rows.withColumn("__ts_us", F.unix_micros(F.col("ts")))
-    initial = F.lit(carried).cast("bigint") if carried is not None else None
-    rows = prior_max(rows, "seq", "__ts_us", "__prior", initial=initial)
-    slack = to_micros(allowance) if allowance else 0
-    keep = F.col("ts").isNotNull() & (F.col("__prior").isNull() | (F.col("__ts_us") >= F.col("__prior") - F.lit(slack)))
-    return rows.where(keep).drop("__ts_us", "__prior")
-
-
-def _keyed(spark: SparkSession, root: str, table: str, job: str, keys: list[str], compute,
-           folder: str | None, max_files: int | None, allowance: str | None = None,
-           keep=None) -> tuple[DataFrame, BatchTables]:
-    tables = _setup(spark, job, folder)
-    results = KeyedResults(tables, keys, compute)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = stage(tables, batch, batch_id)
-        if allowance is not None:
-            rows = _on_time(tables, rows, batch_id, None if allowance == "0" else allowance)
-        if keep is not None:
-            rows = keep(rows)
-        results.update(rows, batch_id)
-
-    run(replay(spark, _path(root, table), max_files=max_files), tables.folder, handle)
-    return results.result(), tables
-
-
 def login_fail_bursts_stream(spark: SparkSession, root: str, folder: str | None = None,
                              max_files: int | None = None) -> DataFrame:
-    """Burst alerts per user, revised exactly when late events arrive."""
-    out, _ = _keyed(spark, root, "login_events", "login_fail_bursts_stream", ["user_id"],
-                    logins.login_fail_bursts, folder, max_files)
-    return out
+    """Burst alerts over all that has arrived, however late.
 
-
-def login_fail_pattern_stream(spark: SparkSession, root: str, folder: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
-    """Failure followed by failure within two seconds in event-time order,
-    ignoring events more than three seconds out of order."""
-    out, _ = _keyed(spark, root, "login_events", "login_fail_pattern_stream", ["user_id"],
-                    logins.login_fail_pattern, folder, max_files, allowance="3 seconds")
-    return out
+    An event can cancel a burst at any later time, so alerts are taken from the
+    landed events when what is available has been read.  To have them soon, at the
+    price of a bounded delay, use ``emitted.login_fail_bursts_emitted``.
+    """
+    tables = _setup(spark, "login_fail_bursts_stream", folder)
+    source = replay(spark, _path(root, "login_events"), max_files=max_files).select("user_id", "event_type", "ts", "seq")
+    run(source, tables.folder, lambda batch, batch_id: tables.write("arrived", batch, batch_id))
+    return logins.login_fail_bursts(tables.read("arrived").drop(BATCH))
 
 
 def login_fail_pairs_stream(spark: SparkSession, root: str, folder: str | None = None,
@@ -183,62 +148,94 @@ def login_fail_pairs_stream(spark: SparkSession, root: str, folder: str | None =
     """Two consecutive failures of a user in arrival order less than ``within`` apart,
     alerted in the batch of the second; state is each user's last event."""
     tables = _setup(spark, "login_fail_pairs_stream", folder)
-    last = LastEvent(tables, ["user_id"], ["event_type", "ts"])
+
+    def across_batches(ends: DataFrame) -> DataFrame:
+        return ends.groupBy("user_id").transformWithStateInPandas(
+            statefulProcessor=LastFailure(to_micros(within)), outputStructType=LastFailure.OUTPUT, outputMode="append", timeMode="None")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = stage(tables, batch, batch_id).where(F.col("ts").isNotNull())
-        rows = last.previous(rows, batch_id)
-        alert = (logins.is_fail() & (F.col("__prev.event_type") == "fail")
-                 & (F.unix_micros(F.col("ts")) < F.unix_micros(F.col("__prev.ts")) + F.lit(to_micros(within))))
-        tables.write("alerts", rows.where(alert).select(
-            "user_id", F.col("__prev.ts").alias("prev_fail_ts"), F.col("ts").alias("fail_ts")), batch_id)
+        tables.write("alerts", logins.login_fail_pairs(rows, within), batch_id)
+        if not tables.finished("ends", batch_id):
+            event = F.struct(F.unix_micros("ts").alias("us"), logins.is_fail().alias("failed"))
+            ends = rows.groupBy("user_id").agg(F.min_by(event, "seq").alias("first"), F.max_by(event, "seq").alias("last"))
+            tables.write("ends", ends.select("user_id", *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in ("us", "failed")]), batch_id)
+        follow(tables, "ends", across_batches, "alerts_across")
 
     run(replay(spark, _path(root, "login_events"), max_files=max_files), tables.folder, handle)
-    return tables.read("alerts").drop(BATCH)
+    across = tables.read("alerts_across").select("user_id", from_micros(F.col("prev_us")).alias("prev_fail_ts"), from_micros(F.col("fail_us")).alias("fail_ts"))
+    return tables.read("alerts").drop(BATCH).unionByName(across)
 
 
-def order_status_stream(spark: SparkSession, root: str, folder: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
-    """Four-way order status; 'paid' rows in ``by_status/status=paid``, the
-    other statuses in their own side folders."""
-    out, tables = _keyed(spark, root, "order_events", "order_status_stream", ["order_id"],
-                         orders.order_status, folder, max_files, keep=orders.lifecycle_events)
-    route_outputs(out, "status", tables.path("by_status"))
-    return out
+def _earliest(rows: DataFrame, key: str, kind: Column, detail: Column, settle_after: str | None) -> DataFrame:
+    """One row per key and kind, for ``EarliestRows``: kept until ``settle_after``
+    has passed on the clock, or else until the input ends."""
+    first = F.min(F.struct("ts_us", "seq", detail.cast("string").alias("detail"))).alias("first")
+    closes_ms = F.lit(INPUT_ENDS_MS) if settle_after is None else F.unix_millis("clock") + to_micros(settle_after) // 1000
+    return rows.groupBy(key, kind.alias("kind"), "clock").agg(first).select(key, "kind", "first.*", "clock", closes_ms.alias("closes_ms"))
+
+
+def _settled(tables: BatchTables, key: str, prepare, finish, source: DataFrame, end_key, ended: bool) -> DataFrame:
+    """What ``finish`` makes of the earliest rows of each key, once the key is settled."""
+    processor = EarliestRows(key)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.withWatermark("clock", "1 millisecond").groupBy(key.split()[0]).transformWithStateInPandas(
+            statefulProcessor=processor, outputStructType=processor.OUTPUT, outputMode="append", timeMode="EventTime")
+
+    stream = ClockedStream(tables, prepare, keep, lambda rows: finish(rows.withColumn("ts", from_micros(F.col("ts_us")))))
+    end = {key.split()[0]: end_key, "kind": "end of input", "ts_us": 0, "seq": 0, "clock": END["ts"], "closes_ms": INPUT_ENDS_MS}
+    stream.run(source, end if ended else None)
+    settled = stream.emitted().drop(BATCH)
+    route_outputs(settled, "status", tables.path("by_status"))
+    return settled
+
+
+def order_status_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
+                        ended: bool = True, settle_after: str | None = None) -> DataFrame:
+    """Four-way order status, each order once; 'paid' rows also in
+    ``by_status/status=paid``, the other statuses in their own side folders.
+
+    State is the earliest create and pay of an order.  Since a row counts however
+    late it arrives, orders are settled when the input ends.  With
+    ``settle_after``, an order is settled and its state freed when the clock has
+    moved on by that much since its first row; rows that come later count as an
+    order of their own.
+    """
+    return _settled(
+        _setup(spark, "order_status_stream", folder), "order_id bigint",
+        lambda rows: _earliest(orders.lifecycle_events(rows), "order_id", F.col("event_type"), F.lit(None), settle_after),
+        lambda rows: orders.order_status(rows.withColumnRenamed("kind", "event_type")),
+        replay(spark, _path(root, "order_events"), max_files=max_files).select("order_id", "event_type", "ts", "seq"), 0, ended)
 
 
 def _tx_rows(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
-    pays = replay(spark, _path(root, "order_events"), max_files=max_files).select(
-        F.lit("pay").alias("side"), "tx_id", "order_id", "event_type", F.lit(None).cast("string").alias("pay_channel"),
-        "ts", "seq")
+    pays = replay(spark, _path(root, "order_events"), max_files=max_files).where("event_type = 'pay' AND tx_id <> ''").select(
+        "tx_id", F.lit("pay").alias("side"), F.col("order_id").cast("string").alias("detail"), "ts", "seq")
     receipts = replay(spark, _path(root, "receipt_events"), max_files=max_files).select(
-        F.lit("receipt").alias("side"), "tx_id", F.lit(None).cast("bigint").alias("order_id"),
-        F.lit(None).cast("string").alias("event_type"), "pay_channel", "ts", "seq")
+        "tx_id", F.lit("receipt").alias("side"), F.col("pay_channel").alias("detail"), "ts", "seq")
     return pays.unionByName(receipts)
 
 
-def _reconcile(history: DataFrame) -> DataFrame:
-    pays = reconcile.earliest_pays(history.where(F.col("side") == "pay"))
-    receipts = reconcile.earliest_receipts(history.where(F.col("side") == "receipt"))
+def _reconcile(rows: DataFrame) -> DataFrame:
+    pays = rows.where("kind = 'pay'").select("tx_id", F.col("detail").cast("bigint").alias("order_id"), F.col("ts").alias("pay_ts"))
+    receipts = rows.where("kind = 'receipt'").select("tx_id", F.col("detail").alias("pay_channel"), F.col("ts").alias("receipt_ts"))
     return reconcile.reconciliation(reconcile.paired(pays, receipts))
 
 
-def tx_match_stream(spark: SparkSession, root: str, folder: str | None = None,
-                    max_files: int | None = None) -> DataFrame:
+def tx_match_stream(spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None,
+                    ended: bool = True, settle_after: str | None = None) -> DataFrame:
     """Payments and receipts read as two streams and reconciled per transaction
-    id; matched pairs and each kind of leftover land in their own folders."""
-    tables = _setup(spark, "tx_match_stream", folder)
-    results = KeyedResults(tables, ["tx_id"], _reconcile)
-    relevant = (((F.col("side") == "pay") & (F.col("event_type") == "pay")) | (F.col("side") == "receipt"))
+    id; matched pairs and each kind of leftover also land in their own folders.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = stage(tables, batch, batch_id).where(relevant & F.col("ts").isNotNull())
-        results.update(rows, batch_id)
-
-    run(_tx_rows(spark, root, max_files), tables.folder, handle)
-    out = results.result()
-    route_outputs(out, "status", tables.path("by_status"))
-    return out.select("tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", "status")
+    State is the earliest pay and receipt of an id.  When ids are settled is as
+    for ``order_status_stream``.
+    """
+    settled = _settled(
+        _setup(spark, "tx_match_stream", folder), "tx_id string",
+        lambda rows: _earliest(rows, "tx_id", F.col("side"), F.col("detail"), settle_after),
+        _reconcile, _tx_rows(spark, root, max_files), "", ended)
+    return settled.select("tx_id", "order_id", "pay_ts", "pay_channel", "receipt_ts", "status")
 
 
 def behavior_feed_landing(spark: SparkSession, root: str, folder: str | None = None,

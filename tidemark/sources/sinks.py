@@ -25,7 +25,7 @@ def route_outputs(df: DataFrame, tag_col: str, path: str) -> DataFrame:
     """Write one sub-folder per value of ``tag_col`` (``<path>/<tag_col>=<value>``),
     replacing earlier runs, and return ``tag_col, rows`` per folder written."""
     df.write.mode("overwrite").partitionBy(tag_col).parquet(path)
-    written = df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)  # without rows there is no file to tell it
     return written.groupBy(tag_col).agg(F.count(F.lit(1)).alias("rows"))
 
 

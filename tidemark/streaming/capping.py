@@ -1,13 +1,13 @@
-"""The daily click cap kept across micro-batches.
+"""The daily click cap of a stream.
 
-State is one row per (user_id, ad_id, day) with the clicks seen so far,
-saturated at ``cap + 1`` -- beyond that every further click is dropped, so a
-larger count carries no information.  A batch ranks its own clicks per key
-in ``seq`` order, offsets the ranks by the carried counts and writes the new
-counts as the next state version.
+Each micro-batch ranks its own clicks per (user_id, ad_id, day) in ``seq``
+order and lands their number per key.  Spark's state store holds the clicks seen
+so far, saturated at ``cap + 1``: beyond that every click is dropped.  It
+gives the number before each micro-batch, which is added to the ranks, and frees
+a count once the event-time clock has passed the end of its day.
 
-Every key stays in the state, so a click counts the same however late it
-arrives, and the stream's result equals the batch cap.
+A click counts however late it arrives.  For days that were over before its
+micro-batch, the numbers landed earlier are added up instead.
 """
 
 from __future__ import annotations
@@ -15,40 +15,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ads import WARNING_TEXT, ranked_clicks
+from tidemark.functions.timecols import DAY_MICROS, from_micros, offset_micros
+from tidemark.operators.ads import ranked_clicks, warnings_of
 from tidemark.operators.arrival import null_safe_join
-from tidemark.streaming.engine import BatchTables
-from tidemark.streaming.keyed import latest_batch
+from tidemark.streaming.clocked import follow
+from tidemark.streaming.engine import BATCH, BatchTables, Clock
+from tidemark.streaming.timers import ClicksBefore
 
-KEYS = ["user_id", "ad_id", "day"]
+KEYS = ["user_id", "ad_id", "closes_ms"]
 
 
 class ClickCap:
-    TABLE = "cap_counts"
+    LANDED, BEFORE = "clicks_per_batch", "clicks_before"
 
     def __init__(self, tables: BatchTables, cap: int = 100, offset: str = "+08:00"):
         self.tables = tables
         self.cap = cap
         self.offset = offset
+        self.clock = Clock(tables)
+
+    def _follow(self, rows: DataFrame) -> DataFrame:
+        # Every row carries the clock, so none is behind the watermark.
+        in_time = rows.withWatermark("clock", "1 millisecond").where("NOT day_over")
+        return in_time.groupBy(*KEYS).transformWithStateInPandas(
+            statefulProcessor=ClicksBefore(self.cap + 1), outputStructType=ClicksBefore.OUTPUT, outputMode="append", timeMode="EventTime")
+
+    def _before(self, batch_id: int) -> DataFrame:
+        """Clicks seen before micro-batch ``batch_id``, for the keys that it has."""
+        follow(self.tables, self.LANDED, self._follow, self.BEFORE)
+        before = self.tables.read(self.BEFORE).where(F.col("landed") == batch_id).select(*KEYS, "before")
+        landed = self.tables.read(self.LANDED, upto=batch_id)
+        late = landed.where((F.col(BATCH) == batch_id) & F.col("day_over")).select(*KEYS)
+        if late.isEmpty():
+            return before
+        earlier = landed.where(F.col(BATCH) < batch_id).select(*KEYS, "seen")
+        return before.unionByName(null_safe_join(earlier, late, KEYS).groupBy(*KEYS).agg(F.sum("seen").alias("before")))
 
     def rank(self, clicks: DataFrame, batch_id: int) -> DataFrame:
         """Clicks with a known time, their ``day`` and their rank ``rn`` over
-        all batches so far; writes the batch's warnings and the new state."""
-        ranked = ranked_clicks(clicks, "day", self.offset, ("seq",))
-        carried = latest_batch(self.tables, self.TABLE, batch_id)
-        mine = ranked.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("seen"))
-        if carried is not None:
-            ranked = null_safe_join(ranked, carried.withColumnRenamed("seen", "__before"), KEYS, "left")
-            ranked = ranked.withColumn("rn", F.col("rn") + F.coalesce(F.col("__before"), F.lit(0))).drop("__before")
-            mine = mine.unionByName(carried)
-        state = mine.groupBy(*KEYS).agg(F.least(F.sum("seen"), F.lit(self.cap + 1)).cast("bigint").alias("seen"))
-        self.tables.write(self.TABLE, state, batch_id)
-        warnings = (ranked.where(F.col("rn") == self.cap + 1)
-                    .select("user_id", "ad_id", "day", "ts", "seq",
-                            F.lit(WARNING_TEXT.format(cap=self.cap)).alias("message")))
-        self.tables.write("warnings", warnings, batch_id)
+        all batches so far; writes the batch's warnings."""
+        carried = self.clock.before(batch_id)
+        now = self.clock.advance(batch_id, clicks)
+        closes_ms = (F.unix_date("day") + 1).cast("bigint") * (DAY_MICROS // 1000) - offset_micros(self.offset) // 1000
+        ranked = ranked_clicks(clicks, "day", self.offset, ("seq",)).withColumn("closes_ms", closes_ms)
+        if not self.tables.finished(self.LANDED, batch_id):
+            day_over = F.coalesce(F.col("closes_ms") * 1000 <= F.lit(carried).cast("bigint"), F.lit(False))
+            self.tables.write(self.LANDED, ranked.groupBy(*KEYS).agg(F.count("*").alias("seen")).select(
+                "*", day_over.alias("day_over"), from_micros(F.lit(now).cast("bigint")).alias("clock")), batch_id)
+        ranked = null_safe_join(ranked, self._before(batch_id), KEYS, "left")
+        ranked = ranked.withColumn("rn", F.col("rn") + F.coalesce("before", F.lit(0))).drop("before", "closes_ms")
+        self.tables.write("warnings", warnings_of(ranked, self.cap), batch_id)
         return ranked
 
-    def warnings(self) -> DataFrame | None:
-        df = self.tables.read("warnings")
-        return None if df is None else df.drop("batch")
+    def warnings(self) -> DataFrame:
+        return self.tables.read("warnings").drop(BATCH)

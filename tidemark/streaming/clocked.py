@@ -19,21 +19,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import floor_div, to_micros
+from tidemark.functions.timecols import floor_div, from_micros, to_micros
 from tidemark.operators.arrival import next_row_where, prior_max
 from tidemark.streaming.engine import BATCH, BatchTables, Clock, replay, run
 
 LANDED, EMITTED = "landed", "emitted"
+#: Later than any event: when the input has ended, the clock passes everything.
+END = {"ts": "2200-01-01 00:00:00", "ts_us": 7_258_118_400_000_000, "seq": 0, "event_type": "end of input"}
+#: For timers that wait for the end of the input: a day before that.
+INPUT_ENDS_MS = END["ts_us"] // 1000 - 86_400_000
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
+def follow(tables: BatchTables, name: str, change: Callable[[DataFrame], DataFrame], out: str,
+           finish: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
+    """Let a stream whose state Spark keeps read what table ``name`` has got since
+    it last ran, and write what ``change`` makes of it to table ``out``."""
+    rows = replay(tables.spark, tables.path(name), tables.read(name).schema)
+    run(change(rows), f"{tables.folder}/{out}-state", lambda df, i: tables.write(out, finish(df), i), conf=_STATE_STORE)
+
+
 class ClockedStream:
     """Lands rows with ``seq`` and ``ts`` and follows them with ``follow``.
 
     ``prepare`` takes a micro-batch whose column ``prior_us`` is the clock
-    before each row, and returns the rows to land, with ``seq`` and ``ts``.
+    before each row and ``clock`` the one after the micro-batch, and returns the
+    rows to land.  With a watermark on ``clock``, timers follow the clock and
+    no row comes too late.
     ``follow`` takes the landed rows as a stream and returns what is to be
     emitted; ``finish`` shapes each of its micro-batches.
     """
@@ -60,17 +74,14 @@ class ClockedStream:
     def _land(self, batch: DataFrame, batch_id: int) -> None:
         if not self.tables.finished(LANDED, batch_id):
             carried = self.clock.before(batch_id)
-            self.clock.advance(batch_id, batch)
+            now = self.clock.advance(batch_id, batch)
             rows = prior_max(batch.withColumn("ts_us", F.unix_micros("ts")), "seq", "ts_us", "prior_us",
-                             initial=F.lit(carried).cast("bigint"))
+                             initial=F.lit(carried).cast("bigint")).withColumn("clock", from_micros(F.lit(now).cast("bigint")))
             self.tables.write(LANDED, self.prepare(rows.where("ts IS NOT NULL")), batch_id)
         self._emit()
 
     def _emit(self) -> None:
-        """Let the second step read all that has landed since it last ran."""
-        spark = self.tables.spark
-        landed = replay(spark, self.tables.path(LANDED), self.tables.read(LANDED).schema)
-        run(self.follow(landed), f"{self.tables.folder}/second", lambda df, i: self.tables.write(EMITTED, self.finish(df), i), conf=_STATE_STORE)
+        follow(self.tables, LANDED, lambda rows: self.follow(rows.drop(BATCH)), EMITTED, self.finish)
 
     def emitted(self) -> DataFrame:
         """All that was emitted, with the ``batch`` of the second step."""
@@ -82,7 +93,7 @@ def keep_within(delay: str) -> Callable[[DataFrame], DataFrame]:
     def prepare(rows: DataFrame) -> DataFrame:
         first = F.col("prior_us").isNull()
         on_time = first | (F.col("ts_us") >= F.col("prior_us") - to_micros(delay))
-        return rows.where(on_time).withColumn("moves_clock", first | (F.col("ts_us") > F.col("prior_us"))).drop("prior_us")
+        return rows.where(on_time).withColumn("moves_clock", first | (F.col("ts_us") > F.col("prior_us"))).drop("prior_us", "clock")
 
     return prepare
 

@@ -11,13 +11,20 @@ windows it touches, never by the whole history of rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import ranking, traffic
 from tidemark.operators.windows import range_counts
 from tidemark.streaming.engine import BATCH, BatchTables
-from tidemark.streaming.keyed import semi_join
+
+
+def semi_join(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` appear in ``keys_df`` (null matches null)."""
+    renamed = keys_df.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+    return df.join(renamed, [df[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys], "left_semi")
 
 
 class LiveRanking:
