@@ -45,6 +45,7 @@ def leaderboard_report(ranked: DataFrame, key: str, key_label: str | None = None
 def changelog(before: DataFrame, after: DataFrame, flag: str = "is_add") -> DataFrame:
     """Retractions (rows of ``before`` not in ``after``) and additions (the
     reverse) as multisets; applying them to ``before`` gives ``after``."""
-    retract = before.exceptAll(after).withColumn(flag, F.lit(False))
-    add = after.exceptAll(before).withColumn(flag, F.lit(True))
-    return retract.unionByName(add)
+    # One pass over both: two set differences would compute each table twice.
+    both = before.withColumn("__n", F.lit(-1)).union(after.withColumn("__n", F.lit(1)))
+    net = both.groupBy(*before.columns).agg(F.sum("__n").cast("int").alias("__n")).where("__n <> 0")
+    return net.select(*before.columns, F.explode(F.array_repeat(F.col("__n") > 0, F.abs("__n"))).alias(flag))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timecols import floor_div, local_day, to_micros, tumbling_end
 from tidemark.operators.arrival import previous_row, running_sum
 from tidemark.operators.ranking import top_n
-from tidemark.operators.windows import sliding_counts
+from tidemark.operators.windows import EXPAND_LIMIT, sliding_counts
 
 BEHAVIORS = ("pv", "cart", "fav", "buy")
 
@@ -23,11 +23,18 @@ def views(behavior: DataFrame, kind: str = "pv") -> DataFrame:
     return behavior.where((F.col("behavior") == kind) & F.col("ts").isNotNull())
 
 
+def _many_keys(size, slide) -> str:
+    """How to count windows of items, of which there are very many."""
+    slides, rest = divmod(to_micros(size), to_micros(slide))
+    return "spread" if slides <= EXPAND_LIMIT and not rest else "auto"
+
+
 def item_view_counts(behavior: DataFrame, size="1 hour", slide="5 minutes",
                      item: str = "item_id") -> DataFrame:
     """Views per item and sliding window: ``window_end, <item>, cnt``."""
     rows = views(behavior).where(F.col(item).isNotNull())
-    return sliding_counts(rows, "ts", [item], size, slide).select("window_end", item, "cnt")
+    method = _many_keys(size, slide) if item == "item_id" else "auto"
+    return sliding_counts(rows, "ts", [item], size, slide, method=method).select("window_end", item, "cnt")
 
 
 def ranked(counts: DataFrame, key: str, n: int, group=("window_end",), rank: str = "rank") -> DataFrame:
@@ -52,7 +59,7 @@ def hot_items_by_behavior(behavior: DataFrame, n: int = 5, size="1 hour", slide=
     """Top ``n`` items per sliding window for each behaviour kind."""
     rows = behavior.where(F.col("behavior").isin(*kinds) & F.col("ts").isNotNull()
                           & F.col("item_id").isNotNull())
-    counts = sliding_counts(rows, "ts", ["behavior", "item_id"], size, slide)
+    counts = sliding_counts(rows, "ts", ["behavior", "item_id"], size, slide, method=_many_keys(size, slide))
     return (ranked(counts, "item_id", n, group=("window_end", "behavior"))
             .select("window_end", "behavior", "rank", "item_id", "cnt"))
 
