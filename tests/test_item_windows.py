@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from tidemark.operators import ranking, traffic, windows
+from tidemark.plans import shop, streams
 
 VIEWS = "item_id bigint, behavior string, ts timestamp, seq bigint"
 
@@ -23,6 +24,12 @@ def test_changelog_computes_each_ranking_once(spark):
     assert changes._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 2
 
 
+def test_live_ranking_stores_spans_not_windows(spark, tmp_path):
+    views(spark).coalesce(1).write.parquet(f"{tmp_path}/user_behavior.parquet")
+    streams.hot_items_live_changelog(spark, str(tmp_path), folder=f"{tmp_path}/job").collect()
+    assert spark.read.parquet(f"{tmp_path}/job/partial").count() == 80
+
+
 def test_spread_counts_equal_expanded_ones(spark):
     # Views before 1970 as well, and a window that is no whole number of stretches.
     rows = views(spark).withColumn("ts", F.col("ts") - F.expr("make_interval(54, 4)"))
