@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import ranking, traffic, windows
@@ -30,6 +31,15 @@ def test_live_ranking_stores_spans_not_windows(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/job/partial").count() == 80
 
 
+@pytest.mark.parametrize("ranked", [
+    lambda df: traffic.hot_items(df),
+])
+def test_tasks_follow_the_number_of_views(spark, monkeypatch, ranked):
+    monkeypatch.setattr(windows, "SPREAD_ROWS", 2)
+    found = ranked(views(spark))
+    assert ", 40), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_spread_counts_equal_expanded_ones(spark):
     # Views before 1970 as well, and a window that is no whole number of stretches.
     rows = views(spark).withColumn("ts", F.col("ts") - F.expr("make_interval(54, 4)"))
