@@ -34,6 +34,7 @@ def test_live_ranking_stores_spans_not_windows(spark, tmp_path):
 @pytest.mark.parametrize("ranked", [
     lambda df: traffic.hot_items(df),
     lambda df: ranking.leaderboard_report(traffic.hot_items(df), "item_id"),
+    lambda df: shop.hot_items_sql_over(df.sparkSession, df, view="made_up_views"),
 ])
 def test_tasks_follow_the_number_of_views(spark, monkeypatch, ranked):
     monkeypatch.setattr(windows, "SPREAD_ROWS", 2)

@@ -5,16 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timecols import to_micros
 from tidemark.operators import ranking, stats, traffic
+from tidemark.operators.windows import STRETCH, spread_tasks
 from tidemark.plans.common import table
 
+# Views are dealt by item and period before they are put in their windows,
+# since windows of items are many more than views.
 HOT_ITEMS_SQL_TEXT = """
 WITH views AS (
-  SELECT item_id, ts FROM {view}
-  WHERE behavior = 'pv' AND ts IS NOT NULL AND item_id IS NOT NULL
+  SELECT item_id, (floor((unix_micros(ts) - {size}L) / {slide}) + 1) * {slide} AS first_start,
+         floor(unix_micros(ts) / {slide}) * {slide} AS last_start
+  FROM {view} WHERE behavior = 'pv' AND ts IS NOT NULL AND item_id IS NOT NULL
+), dealt AS (
+  SELECT /*+ REPARTITION({tasks}, item_id, period) */ * FROM (
+    SELECT *, explode(sequence(floor(first_start / {period}), floor(last_start / {period}))) AS period
+    FROM views WHERE first_start <= last_start)
+), windows AS (
+  SELECT item_id, period, explode(sequence(greatest(first_start, period * {period}L),
+                                           least(last_start, (period + 1) * {period}L - {slide}), {slide}L)) AS start
+  FROM dealt
 ), counts AS (
-  SELECT window.end AS window_end, item_id, count(*) AS cnt
-  FROM views GROUP BY window(ts, '{size}', '{slide}'), item_id
+  SELECT timestamp_micros(start + {size}L) AS window_end, item_id, count(*) AS cnt
+  FROM windows GROUP BY item_id, period, start
 )
 SELECT window_end, item_id, cnt, row_num FROM (
   SELECT window_end, item_id, cnt,
@@ -40,7 +53,8 @@ def hot_items_sql_over(spark: SparkSession, events: DataFrame, n: int = 5, view:
                        size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """Register ``events`` as a temporary view and rank items per window in SQL."""
     events.createOrReplaceTempView(view)
-    return spark.sql(HOT_ITEMS_SQL_TEXT.format(view=view, n=int(n), size=size, slide=slide))
+    return spark.sql(HOT_ITEMS_SQL_TEXT.format(view=view, n=int(n), size=to_micros(size), slide=to_micros(slide),
+                                               period=STRETCH * to_micros(slide), tasks=spread_tasks(events)))
 
 
 def hot_items_sql(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
