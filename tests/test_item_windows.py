@@ -47,3 +47,14 @@ def test_spread_counts_equal_expanded_ones(spark):
     rows = views(spark).withColumn("ts", F.col("ts") - F.expr("make_interval(54, 4)"))
     count = lambda method: sorted(map(tuple, windows.sliding_counts(rows, "ts", ["item_id"], "1 hour", "5 minutes", method=method).collect()))
     assert count("spread") == count("expand")
+
+
+def test_a_window_of_very_many_items_is_in_few_tasks(spark):
+    rows = views(spark, 800).withColumn("item_id", F.col("seq"))
+    counts = windows.sliding_counts(rows, "ts", ["item_id"], "1 hour", "5 minutes", method="spread")
+    placed = counts.select("window_end", F.spark_partition_id().alias("task")).distinct()
+    assert placed.groupBy("window_end").count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_a_task_gets_some_ten_thousand_views(spark):
+    assert windows.spread_tasks(spark.range(1 << 20)) == 32

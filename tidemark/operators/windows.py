@@ -33,7 +33,7 @@ from tidemark.operators.arrival import null_safe_join
 EXPAND_LIMIT = 16
 # Window steps per stretch of time, and rows per task, of ``spread_counts``.
 STRETCH = 48
-SPREAD_ROWS = 1 << 17
+SPREAD_ROWS = 1 << 15
 # Window steps per time bucket of the change-point form (about 3.8 days at 5 s).
 CHANGE_BUCKET = 1 << 16
 
@@ -90,15 +90,17 @@ def spread_counts(df: DataFrame, keys: Sequence[str], lo_us: Column, hi_us: Colu
                   step_us: int, out: str = "cnt", weight: Column | None = None) -> DataFrame:
     """The result of :func:`range_counts` for rows that cover few ends and have very many keys.
 
-    Ends are multiples of ``step_us``.  Rows are dealt by key and stretch of time
+    Ends are multiples of ``step_us``.  Rows are dealt by stretch of time and key
     to tasks whose number follows that of the rows, and expanded and counted
     there.  So no task grows with the table, and a busy key is in many of them.
+    Each task has one range of time, so a window is in few of them, and a
+    ranking of its keys leaves few rows to be shuffled.
     """
     keys = list(keys)
     width = step_us * STRETCH
     spans = _spans(df, keys, lo_us, hi_us, weight)
     stretches = F.explode(F.sequence(floor_div(F.col("__lo"), width), floor_div(F.col("__hi"), width)))
-    dealt = spans.select("*", stretches.alias("__s")).repartition(spread_tasks(spans), *keys, "__s")
+    dealt = spans.select("*", stretches.alias("__s")).repartitionByRange(spread_tasks(spans), "__s", *keys)
     ends = F.explode(F.sequence(F.greatest("__lo", F.col("__s") * width), F.least("__hi", (F.col("__s") + 1) * width - step_us), F.lit(step_us)))
     return (dealt.select(*keys, "__s", ends.alias("__end"), "__n").groupBy(*keys, "__s", "__end").agg(F.sum("__n").alias(out))
             .select(*keys, from_micros(F.col("__end")).alias("window_end"), out))

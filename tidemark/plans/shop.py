@@ -10,7 +10,7 @@ from tidemark.operators import ranking, stats, traffic
 from tidemark.operators.windows import STRETCH, spread_tasks
 from tidemark.plans.common import table
 
-# Views are dealt by item and period before they are put in their windows,
+# Views are dealt by period and item before they are put in their windows,
 # since windows of items are many more than views.
 HOT_ITEMS_SQL_TEXT = """
 WITH views AS (
@@ -18,7 +18,7 @@ WITH views AS (
          floor(unix_micros(ts) / {slide}) * {slide} AS last_start
   FROM {view} WHERE behavior = 'pv' AND ts IS NOT NULL AND item_id IS NOT NULL
 ), dealt AS (
-  SELECT /*+ REPARTITION({tasks}, item_id, period) */ * FROM (
+  SELECT /*+ REPARTITION_BY_RANGE({tasks}, period, item_id) */ * FROM (
     SELECT *, explode(sequence(floor(first_start / {period}), floor(last_start / {period}))) AS period
     FROM views WHERE first_start <= last_start)
 ), windows AS (
