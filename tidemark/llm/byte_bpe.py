@@ -30,8 +30,9 @@ _SPLIT_ASCII = (r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]
 #: Characters split and looked up at a time; a longer text is cut where a
 #: piece must end, so its ids are those of the whole text.
 SEGMENT_CHARS = 1 << 20
-#: Pieces whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+#: Pieces whose ids a Python worker remembers before it starts afresh.  They take
+#: some 200 bytes each, and stay in the worker while it runs other jobs.
+REMEMBERED_PIECES = 100_000
 
 
 def byte_characters() -> list[str]:

@@ -86,7 +86,7 @@ class _Classifier:
         return sizes[0][1], 1 - sizes[0][0] / runner_up
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _classifier(dictionaries: tuple[tuple[str, bytes], ...]) -> _Classifier:
     return _Classifier(dictionaries)
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import add_columns, slices, small_batches, texts_of
+from tidemark.llm.batches import add_columns, releasing, slices, small_batches, texts_of
 from tidemark.llm.components import components
 from tidemark.llm.joins import sized
 from tidemark.llm.meeting import PACK_COLUMNS, PACK_FIELDS, buckets_for, lists_of_owners, meetings, packs
@@ -100,7 +100,7 @@ def _statistics(documents: DataFrame) -> tuple[np.ndarray, dict[int, int], int,
     """The most frequent shingles, sorted; how many sets have each small size;
     the sum of all sizes; and how many sets share a shingle on average."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             for start in range(0, batch.num_rows, PACK_DOCUMENTS):
                 sets = [shingles(t) for t in batch.column("text").slice(start, PACK_DOCUMENTS).to_pylist()]
                 found, times = distinct(np.concatenate(sets))
@@ -140,7 +140,7 @@ def _filed(documents: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}
-        for batch in batches:
+        for batch in releasing(batches):
             for start in range(0, batch.num_rows, PACK_DOCUMENTS):
                 part = batch.slice(start, PACK_DOCUMENTS)
                 rows, keys, owners, notes = [], [], [], []
@@ -172,7 +172,7 @@ def _sets(documents: DataFrame) -> DataFrame:
 def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) that sketches do not rule out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing(batches):
             words = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
                      for c in ("parity_a", "parity_b")]
             sizes = [batch.column(c).to_numpy().astype(np.int64) for c in ("n_a", "n_b")]
