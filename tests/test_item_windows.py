@@ -58,3 +58,8 @@ def test_a_window_of_very_many_items_is_in_few_tasks(spark):
 
 def test_a_task_gets_some_ten_thousand_views(spark):
     assert windows.spread_tasks(spark.range(1 << 20)) == 32
+
+
+def test_report_takes_its_ranking_from_tasks_of_one_range_of_time(spark):
+    report = ranking.leaderboard_report(traffic.hot_items(views(spark)), "item_id")
+    assert "rangepartitioning(__s" in report._jdf.queryExecution().executedPlan().toString()
