@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from tidemark.llm import byte_bpe
-from tidemark.llm.batches import slices, small_batches
+from tidemark.llm.batches import removing_shuffles, slices, small_batches
 
 
 def test_small_batches_hold_a_few_long_texts(spark):
@@ -44,3 +44,12 @@ def test_free_memory_goes_back_after_a_task(spark):
         yield pa.RecordBatch.from_pydict({"grown": [held() - before + 0 * len(last)]})
 
     assert spark.range(0, 1, numPartitions=1).mapInArrow(run, "grown bigint").first()["grown"] < 40
+
+
+def test_shuffle_files_are_removed_only_within_the_block(spark):
+    setting = lambda: spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    before = setting()
+    with removing_shuffles(spark):
+        assert setting() == "true"
+        assert spark.range(100).repartition(3, "id").groupBy("id").count().count() == 100
+    assert setting() == before

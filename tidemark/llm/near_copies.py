@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import add_columns, releasing, slices, small_batches, texts_of
+from tidemark.llm.batches import add_columns, releasing, removing_shuffles, slices, small_batches, texts_of
 from tidemark.llm.components import components
 from tidemark.llm.joins import sized
 from tidemark.llm.meeting import PACK_COLUMNS, PACK_FIELDS, buckets_for, lists_of_owners, meetings, packs
@@ -273,7 +273,7 @@ def link(documents: DataFrame) -> DataFrame:
     with nothing.  Rows that share a doc_id are returned each, in one
     component; a row without doc_id has no component.
     """
-    with small_batches(documents.sparkSession):
+    with small_batches(documents.sparkSession), removing_shuffles(documents.sparkSession):
         return _linked(documents)
 
 
