@@ -53,3 +53,15 @@ def test_shuffle_files_are_removed_only_within_the_block(spark):
         assert setting() == "true"
         assert spark.range(100).repartition(3, "id").groupBy("id").count().count() == 100
     assert setting() == before
+
+
+def test_workers_drop_the_models_of_earlier_stages(spark):
+    ranks = b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256))
+
+    def models(batches):
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_pydict({"models": [byte_bpe.codec_for.cache_info().currsize]})
+
+    texts = spark.range(0, 8, numPartitions=8).selectExpr("'some text' AS text")
+    assert byte_bpe.encode(texts, ranks).where("size(token_ids) = 9").count() == 8
+    assert texts.mapInArrow(models, "models bigint").agg({"models": "max"}).first()[0] == 0

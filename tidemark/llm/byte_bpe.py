@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tidemark.llm.batches import add_columns, texts_of
+from tidemark.llm.batches import add_columns, kept_for_stage, texts_of
 
 # The split pattern published with these rank files.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -29,7 +28,7 @@ _SPLIT_ASCII = (r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]
                 r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 #: Characters split and looked up at a time; a longer text is cut where a
 #: piece must end, so its ids are those of the whole text.
-SEGMENT_CHARS = 1 << 20
+SEGMENT_CHARS = 1 << 18
 #: Pieces whose ids a Python worker remembers before it starts afresh.  They take
 #: some 200 bytes each, and stay in the worker while it runs other jobs.
 REMEMBERED_PIECES = 100_000
@@ -137,7 +136,7 @@ class Codec:
         return b"".join([self.token_bytes[i] for i in ids])
 
 
-@lru_cache(maxsize=4)
+@kept_for_stage(maxsize=4)
 def codec_for(rank_file: bytes) -> Codec:
     return Codec(rank_file)
 

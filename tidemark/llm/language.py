@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import add_columns, texts_of
+from tidemark.llm.batches import add_columns, kept_for_stage, texts_of
 
 #: Snippets per language that a dictionary is made of, and their characters:
 #: the only bound on what is learned from.
@@ -86,7 +85,7 @@ class _Classifier:
         return sizes[0][1], 1 - sizes[0][0] / runner_up
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage(maxsize=1)
 def _classifier(dictionaries: tuple[tuple[str, bytes], ...]) -> _Classifier:
     return _Classifier(dictionaries)
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.batches import add_columns, texts_of
+from tidemark.llm.batches import add_columns, kept_for_stage, texts_of
 from tidemark.llm.byte_bpe import byte_characters
 from tidemark.llm.joins import sized
 from tidemark.llm.words import REMEMBERED_CHARS, Runs, segments, totals
@@ -132,7 +131,7 @@ class Aligner:
         return [(values, totals(sizes, counts)) for values, sizes in (runs.take(places) for runs in self._found)]
 
 
-@lru_cache(maxsize=2)
+@kept_for_stage(maxsize=2)
 def _aligner(vocabulary_a: str, model_b: bytes) -> Aligner:
     return Aligner(vocabulary_a, model_b)
 
