@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from tidemark.llm import byte_bpe
+from tidemark.llm import byte_bpe, repeats
 from tidemark.llm.batches import removing_shuffles, slices, small_batches
 
 
@@ -65,3 +65,22 @@ def test_workers_drop_the_models_of_earlier_stages(spark):
     texts = spark.range(0, 8, numPartitions=8).selectExpr("'some text' AS text")
     assert byte_bpe.encode(texts, ranks).where("size(token_ids) = 9").count() == 8
     assert texts.mapInArrow(models, "models bigint").agg({"models": "max"}).first()[0] == 0
+
+
+def test_a_task_sends_an_equal_passage_once(spark):
+    text = "a passage that stands in every document " * 4
+    copies = spark.range(0, 40, numPartitions=1).selectExpr("id AS doc_id", f"'{text}' AS text", "array(0) AS starts")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        sent = repeats._passages(copies).where("passage IS NOT NULL").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert [r["doc_id"] for r in sent] == [0]
+
+
+def test_repeats_are_found_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(name)
+    repeats.remove_repeats(spark.createDataFrame([(1, "a text")], "doc_id bigint, text string"))
+    assert int(spark.conf.get(name)) <= 4 << 20
