@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -57,6 +58,15 @@ def test_token_files_hold_the_ids_of_the_tokenizer_in_order(spark, documents, tm
         assert [i for r in found for i in r["token_ids"]] == every[start:end]
 
 
+def test_new_words_are_encoded_some_at_a_time(monkeypatch):
+    ids = token_files.WordIds(vocabulary("word_bpe_49k.json").decode())
+    asked, encode = [], ids._ids_of
+    monkeypatch.setattr(ids, "_ids_of", lambda texts: asked.extend(texts) or encode(texts))
+    found, _ = ids.encode(pa.array([PROSE]))
+    assert max(text.count(" | ") for text in asked) <= 100
+    assert found.tolist() == Tokenizer.from_str(vocabulary("word_bpe_49k.json").decode()).encode(PROSE, add_special_tokens=False).ids
+
+
 def test_files_of_an_empty_table(spark, documents, tmp_path):
     token_files.write(documents.where("false"), vocabulary("word_bpe_49k.json").decode(), f"{tmp_path}/out")
     assert token_files.read(spark, f"{tmp_path}/out").count() == 0

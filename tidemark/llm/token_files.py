@@ -36,6 +36,8 @@ PAGE_ROWS = 1_024
 PART_BYTES = 1 << 23
 #: Characters of the words that a Python worker remembers before it starts afresh.
 REMEMBERED_CHARS = 1 << 23
+#: New words that are encoded at a time; far more or fewer take longer.
+LISTED_WORDS = 64
 ADDED = "token_ids array<int>, n_tokens bigint, part int, part_start bigint"
 
 
@@ -62,10 +64,10 @@ class WordIds:
 
     def _learn(self, words: list[str]) -> None:
         new = [w for w in words if w not in self._places]
-        # Many words at a time, parted by bars, take half as long as one by one.
+        # Some words at a time, parted by bars, take less than half as long as one by one.
         barred = [w for w in new if "|" in w]
         plain = [w for w in new if "|" not in w] if barred else new
-        listed = [" | ".join([*plain[i:i + 1000], ""]) for i in range(0, len(plain), 1000)]
+        listed = [" | ".join([*plain[i:i + LISTED_WORDS], ""]) for i in range(0, len(plain), LISTED_WORDS)]
         ids = np.concatenate([np.empty(0, np.int32), *self._ids_of(listed)])
         is_bar = ids == self._bar
         singly = self._ids_of(barred)
@@ -80,7 +82,7 @@ class WordIds:
             self._forget()
         lists = pc.split_pattern(texts.fill_null(""), " ")
         words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         self._learn(distinct)
         places = np.fromiter(map(self._places.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         ids, sizes = self._ids.take(places)
