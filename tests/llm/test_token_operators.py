@@ -118,6 +118,20 @@ def test_alignment_equals_a_comparison_of_all_tokens(spark, documents, tmp_path)
         assert row["n_best"] == sum(counts[k] == most[k[0]] for k in links)
 
 
+def test_new_words_are_aligned_some_at_a_time():
+    aligner = token_alignment.Aligner(vocabulary("byte_bpe_50k.json").decode(), vocabulary("piece_bpe_32k.model"))
+    asked, model = [], aligner._a
+
+    class Listening:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return model.encode_batch_fast(texts, **options)
+
+    aligner._a = Listening()
+    (ids, _), *_ = aligner.align([PROSE])
+    assert len(asked) <= 10 and ids.tolist() == model.encode(" " + PROSE, add_special_tokens=False).ids
+
+
 def test_groups_of_tokens_that_seldom_end_together():
     a, b = np.array([2, 4, 6, 8, 9, 10]), np.array([1, 3, 5, 7, 8, 10])
     first, second = token_alignment.group_of_tokens(a, b)

@@ -127,12 +127,14 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     the matches are."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     aligned = token_alignment.align(documents, _vocabulary(BYTE_FILE).decode(), _vocabulary(PIECE_FILE))
-    total = lambda column, each: F.aggregate(column, F.lit(0).cast("bigint"), lambda n, x: n + each(x))
-    ids = lambda side: F.array_join(side.cast("array<string>"), ",")
-    listed = F.array_join(F.transform("groups", lambda g: F.concat(ids(g["a"]), F.lit("|"), ids(g["b"]))), ";")
+    count = lambda ids: F.size(F.flatten(ids)).cast("bigint")
+    # JSON lists ids with commas between them, and takes less time than joining each group's ids.
+    listed = F.to_json("groups")
+    for json, mark in ((']},{"a":[', ";"), ('],"b":[', "|"), ('[{"a":[', ""), ("]}]", "")):
+        listed = F.replace(listed, F.lit(json), F.lit(mark))
     digests = aligned.select(
-        "doc_id", total("groups", lambda g: F.size(g["a"])).alias("n_a"), total("groups", lambda g: F.size(g["b"])).alias("n_b"),
-        F.size("groups").cast("bigint").alias("n_groups"), total("links", lambda link: link["times"]).alias("n_links"),
+        "doc_id", count("groups.a").alias("n_a"), count("groups.b").alias("n_b"), F.size("groups").cast("bigint").alias("n_groups"),
+        F.aggregate("links.times", F.lit(0).cast("bigint"), lambda n, times: n + times).alias("n_links"),
         F.when(F.size("groups") > 0, F.sha2(listed.cast("binary"), 256)).otherwise("").alias("groups_sha256"), "links")
     return token_alignment.rate_links(digests).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

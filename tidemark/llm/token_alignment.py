@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from tidemark.session import run_folder
 
 ADDED = ("groups array<struct<a array<int>, b array<int>>>, "
          "links array<struct<a int, b int, times int>>")
+#: New words that are encoded as one text.
+LISTED_WORDS = 64
 
 
 def group_of_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,19 +82,15 @@ class Aligner:
         self._spelt = np.empty(0, bool)
         self._found = [Runs(np.int32), Runs(np.int32), Runs(np.int32), Runs(np.int32), Runs(np.int64)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Align new words, each with a space before it; those that tokens don't spell get nothing."""
-        new = list(set(words).difference(self._places))
-        if not new:
-            return
-        self._places.update(zip(new, range(len(self._places), len(self._places) + len(new))))
-        self._chars += sum(map(len, new))
-        spaced = [" " + w for w in new]
+    def _tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """For texts with a space before each: their lengths in bytes, which of
+        them tokens of both kinds spell, and the tokens of those and their lengths."""
+        spaced = [" " + t for t in texts]
         own = np.frombuffer("".join(spaced).encode(), np.uint8)
-        lengths = pc.binary_length(pa.array(spaced)).to_numpy().astype(np.int64)
-        listed = [e.ids for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)], self._b.encode(new, num_threads=1)
-        counts = [np.fromiter(map(len, ids), np.int64, len(new)) for ids in listed]
-        tokens = [np.fromiter(chain.from_iterable(ids), np.int32) for ids in listed]
+        lengths = pc.binary_length(pa.array(spaced, pa.string())).to_numpy().astype(np.int64)
+        listed = [e.ids for e in self._a.encode_batch_fast(spaced, add_special_tokens=False)], self._b.encode(texts, num_threads=1)
+        counts = [np.fromiter(map(len, ids), np.int64, len(texts)) for ids in listed]
+        tokens = [np.fromiter(chain.from_iterable(ids), np.int32, count.sum()) for ids, count in zip(listed, counts)]
         spelt = lengths > 1
         spelling = [runs.take(ids) for runs, ids in zip(self._bytes, tokens)]
         sizes = [totals(each, count) for (_, each), count in zip(spelling, counts)]
@@ -101,14 +99,36 @@ class Aligner:
         for (text, _), size in zip(spelling, sizes):
             differs = text[np.repeat(spelt, size)] != own[np.repeat(spelt, lengths)]
             spelt[spelt] = totals(differs, lengths[spelt]) == 0
+        kept = [np.repeat(spelt, count) for count in counts]
+        return lengths, spelt, [(ids[k], each[k]) for ids, (_, each), k in zip(tokens, spelling, kept)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, each with a space before it; those that tokens don't spell get nothing."""
+        new = list(set(words).difference(self._places))
+        if not new:
+            return
+        # Some words at a time take less time than one by one.  Only those that could stand
+        # side by side in a text are joined, and only if tokens spell them all.
+        plain = [w for w in new if w and len(w.strip()) == len(w)]
+        lists = [plain[i:i + LISTED_WORDS] for i in range(0, len(plain), LISTED_WORDS)]
+        _, joined, together = self._tokens([" ".join(own) for own in lists])
+        plain = list(chain.from_iterable(compress(lists, joined)))
+        singly = list(set(new).difference(plain))
+        lengths, spelt, apart = self._tokens(singly)
+        self._places.update(zip(chain(plain, singly), range(len(self._places), len(self._places) + len(new))))
+        self._chars += sum(map(len, new))
+        lengths = np.concatenate([pc.binary_length(pa.array(plain, pa.string())).to_numpy() + 1, lengths], dtype=np.int64)
+        spelt = np.concatenate([np.ones(len(plain), bool), spelt])
         self._spelt = np.concatenate([self._spelt, spelt])
-        (a, ends_a), (b, ends_b) = [(ids[kept], np.cumsum(each[kept])) for ids, (_, each), kept in zip(
-            tokens, spelling, (np.repeat(spelt, count) for count in counts))]
+        (a, ends_a), (b, ends_b) = [(np.concatenate([ids, more]), np.cumsum(np.concatenate([each, others])))
+                                    for (ids, each), (more, others) in zip(together, apart)]
         group_a, group_b = group_of_tokens(ends_a, ends_b) if len(a) else (a, b)
+        edges = np.cumsum(np.where(spelt, lengths, 0))
         # Between two neighbouring ends of either kind, one token of each overlaps.
-        ends = np.union1d(ends_a, ends_b)
+        is_end = np.zeros(edges[-1] + 1, bool)
+        is_end[ends_a] = is_end[ends_b] = True
+        ends = np.flatnonzero(is_end)
         links = a[np.searchsorted(ends_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(ends_b, ends)]
-        edges = np.cumsum(np.where(spelt, lengths, 0))
         until = lambda places: np.diff(np.searchsorted(places, edges, side="right"), prepend=0)
         sizes_a, sizes_b = np.bincount(group_a), np.bincount(group_b)
         groups = until(ends_a[np.cumsum(sizes_a) - 1])

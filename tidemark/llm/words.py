@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_SPACE = re.compile(r" \s|\s |\A | \Z")
+_OTHER_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
 #: Characters of a text that are split at a time.
 SEGMENT_CHARS = 1 << 20
 #: Characters of the words that a Python worker remembers before it starts afresh.
